@@ -25,7 +25,7 @@ def parse_date(c: Column | str, shapes: tuple[str, ...] = ("iso_time", "mdy_slas
     for name in shapes:
         pattern, fmt = _SHAPES[name]
         part = F.regexp_extract(t, pattern, 1)
-        tries.append(F.when(part != "", F.try_to_date(part, F.lit(fmt))))
+        tries.append(F.when(part != "", F.try_to_date(part, fmt)))
     return F.coalesce(*tries)
 
 
