@@ -29,19 +29,26 @@ def read_table(spark: SparkSession, base: str, name: str,
 
 
 class Tables:
-    """Lazy accessors for the tables under one base folder."""
+    """Lazy accessors for the tables under one base folder.
 
-    def __init__(self, spark: SparkSession, base: str):
+    ``overrides`` replaces named tables with given DataFrames, for instance
+    the statement cells of one streaming micro-batch.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, **overrides: DataFrame):
         self.spark = spark
         self.base = base
+        self._overrides = overrides
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
+        if name in self._overrides:
+            return self._overrides[name]
         return read_table(self.spark, self.base, name)
 
     def facts(self) -> DataFrame:
-        return read_table(self.spark, self.base, "fact_lines", FACT_COLUMNS)
+        return self.fact_lines.select(*FACT_COLUMNS)
 
     def incoming(self) -> DataFrame:
-        return read_table(self.spark, self.base, "incoming_lines", INCOMING_COLUMNS)
+        return self.incoming_lines.select(*INCOMING_COLUMNS)

@@ -1,0 +1,112 @@
+"""A partitioned Parquet table that changes one micro-batch at a time, safely.
+
+Each micro-batch (epoch) writes only the partitions it changes, under
+``data/epoch=N/``, and then a small manifest ``manifest/epoch=N/`` listing, for
+every live partition, the epoch whose files hold it.  The manifest is written
+last and is the commit point: a stopped run leaves the previous manifest in
+force, and replaying epoch N rewrites the same files and the same manifest.
+Partitions that a micro-batch empties simply drop out of the manifest.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.utils import AnalysisException
+
+from tierline.sources.sinks import is_complete
+
+BOOTSTRAP_EPOCH = -1
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, partition_cols: list[str],
+                 schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_cols = partition_cols
+        self.schema = schema
+
+    @property
+    def data_dir(self) -> str:
+        return f"{self.root}/data"
+
+    @property
+    def manifest_dir(self) -> str:
+        return f"{self.root}/manifest"
+
+    def _epoch_path(self, kind: str, epoch: int) -> str:
+        return f"{self.root}/{kind}/epoch={epoch}"
+
+    def committed_epochs(self) -> list[int]:
+        try:
+            m = self.spark.read.parquet(self.manifest_dir)
+        except AnalysisException:
+            return []
+        epochs = [r[0] for r in m.select("epoch").distinct().collect()]
+        return sorted(e for e in epochs
+                      if is_complete(self.spark, self._epoch_path("manifest", e)))
+
+    def latest_epoch(self, before: int | None = None) -> int | None:
+        eps = [e for e in self.committed_epochs() if before is None or e < before]
+        return eps[-1] if eps else None
+
+    def manifest(self, epoch: int) -> DataFrame:
+        return self.spark.read.parquet(self._epoch_path("manifest", epoch))
+
+    def read(self, epoch: int | None = None) -> DataFrame:
+        """The table as of ``epoch`` (default: the latest committed one)."""
+        epoch = self.latest_epoch() if epoch is None else epoch
+        cols = [f.name for f in self.schema.fields]
+        empty = self.spark.createDataFrame([], self.schema)
+        if epoch is None:
+            return empty
+        # The manifest has one row per live partition: a short list of paths.
+        rows = self.manifest(epoch).collect()
+        if not rows:
+            return empty
+        paths = [self._epoch_path("data", r["data_epoch"]) + "/" + "/".join(
+            f"{c}={r[c]}" for c in self.partition_cols) for r in rows]
+        df = self.spark.read.schema(self._file_schema()).option("basePath", self.data_dir) \
+            .parquet(*paths)
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
+            .select(*cols)
+
+    def _file_schema(self) -> StructType:
+        s = StructType([f for f in self.schema.fields if f.name not in self.partition_cols])
+        s = s.add("epoch", IntegerType())
+        for c in self.partition_cols:
+            s = s.add(self.schema[c])
+        return s
+
+    def bootstrap(self, df: DataFrame) -> None:
+        """Start the table from ``df`` unless a committed version exists already."""
+        if self.latest_epoch() is None:
+            self.commit(BOOTSTRAP_EPOCH, df, None)
+
+    def commit(self, epoch: int, changed: DataFrame, touched: DataFrame | None) -> None:
+        """Replace the ``touched`` partitions with ``changed`` rows as epoch ``epoch``.
+
+        ``touched`` lists partition keys that may change (None: all).  Keys in
+        ``touched`` without rows in ``changed`` are dropped from the table.
+        """
+        path = self._epoch_path("data", epoch)
+        changed.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
+            .partitionBy(*self.partition_cols).parquet(path)
+        try:
+            written = self.spark.read.parquet(path).select(*self.partition_cols).distinct()
+        except AnalysisException:
+            written = self.spark.createDataFrame(
+                [], StructType([self.schema[c] for c in self.partition_cols]))
+        new_rows = written.withColumn("data_epoch", F.lit(epoch))
+        prev = self.latest_epoch(before=epoch)
+        if prev is not None:
+            kept = self.manifest(prev)
+            if touched is None:
+                kept = kept.limit(0)
+            else:
+                kept = kept.join(touched.select(*self.partition_cols).distinct(),
+                                 self.partition_cols, "left_anti")
+            new_rows = new_rows.unionByName(kept.select(*self.partition_cols, "data_epoch"))
+        new_rows.coalesce(1).write.mode("overwrite").parquet(self._epoch_path("manifest", epoch))
