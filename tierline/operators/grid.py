@@ -35,30 +35,49 @@ def files_of(files: DataFrame, layouts: list[str]) -> DataFrame:
     return files.filter(F.col("layout").isin(layouts))
 
 
-def header_cells(cells: DataFrame, files: DataFrame, header_rows: dict[str, int]) -> DataFrame:
-    """(file_id, layout, header): each file's header row, cells trimmed; null when the row is absent."""
+def file_headers(cells: DataFrame, files: DataFrame, header_rows: dict[str, int],
+                 required: dict[str, list[str]] | None = None) -> DataFrame:
+    """One row per file of the given layouts: its trimmed header and the required names it lacks.
+
+    Columns ``file_id, layout, header_row, header, missing``.  ``header`` is
+    null when the file has no such row; ``missing`` is empty for layouts
+    without required names.  Only rows at or above the deepest header row are
+    read for this, a filter Spark pushes into the scan.
+    """
     spark: SparkSession = cells.sparkSession
-    spec = spark.createDataFrame(list(header_rows.items()), "layout string, header_row int")
-    f = files.join(F.broadcast(spec), "layout").select("file_id", "layout", "header_row")
-    rows = cells.join(f.select("file_id", "header_row"), "file_id", "left_semi")
-    hdr = (rows.join(f, "file_id")
+    required = required or {}
+    spec = spark.createDataFrame(
+        [(k, v, required.get(k, [])) for k, v in header_rows.items()],
+        "layout string, header_row int, required array<string>")
+    # The spec has one row per layout, so broadcasting it is always safe.
+    f = files.join(F.broadcast(spec), "layout").select("file_id", "layout", "header_row",
+                                                        "required")
+    top = cells.filter(F.col("row_no") <= max(header_rows.values()))
+    hdr = (top.join(f.select("file_id", "header_row"), "file_id")
            .filter(F.col("row_no") == F.col("header_row"))
-           .groupBy("file_id")
-           .agg(F.first("cells").alias("cells")))
+           .groupBy("file_id").agg(F.first("cells").alias("cells")))
     trimmed = F.transform("cells", lambda x: trim_ws(x))
-    return (f.join(hdr, "file_id", "left")
-            .select("file_id", "layout", "header_row", trimmed.alias("header")))
+    h = f.join(hdr, "file_id", "left").withColumn("header", trimmed)
+    have = F.coalesce(F.col("header"), F.array().cast("array<string>"))
+    missing = F.filter("required", lambda x: ~F.array_contains(have, x))
+    return h.select("file_id", "layout", "header_row", "header", missing.alias("missing"))
 
 
-def missing_columns(headers: DataFrame, required: dict[str, list[str]]) -> DataFrame:
+def missing_columns(headers: DataFrame) -> DataFrame:
     """(file_id, layout, missing_column) for each required name no header cell equals."""
-    spark = headers.sparkSession
-    spec = spark.createDataFrame([(k, v) for k, v in required.items()],
-                                 "layout string, required array<string>")
-    h = headers.join(F.broadcast(spec), "layout")
-    hdr = F.coalesce(F.col("header"), F.array().cast("array<string>"))
-    miss = F.filter("required", lambda x: ~F.array_contains(hdr, x))
-    return h.select("file_id", "layout", F.explode(miss).alias("missing_column"))
+    return headers.select("file_id", "layout", F.explode("missing").alias("missing_column"))
+
+
+def valid_headers(headers: DataFrame) -> DataFrame:
+    """Headers of files that carry every required name."""
+    return headers.filter(F.size("missing") == 0)
+
+
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """Keeps one of several copies of the same sheet row (same file and row number)."""
+    marked = rows.withColumn("_prev_row", F.lag("row_no").over(file_order()))
+    return (marked.filter(F.col("_prev_row").isNull() | (F.col("_prev_row") != F.col("row_no")))
+            .drop("_prev_row"))
 
 
 def body_rows(cells: DataFrame, headers: DataFrame, names: dict[str, str]) -> DataFrame:
@@ -70,7 +89,7 @@ def body_rows(cells: DataFrame, headers: DataFrame, names: dict[str, str]) -> Da
     """
     pos = {alias: F.array_position("header", text).cast("int") for alias, text in names.items()}
     h = headers.select("file_id", "header_row", *[p.alias(f"_p_{a}") for a, p in pos.items()])
-    j = cells.join(h, "file_id").filter(F.col("row_no") > F.col("header_row"))
+    j = drop_copies(cells.join(h, "file_id").filter(F.col("row_no") > F.col("header_row")))
     named = {a: blank_to_null(F.when(F.col(f"_p_{a}") > 0,
                                      F.try_element_at("cells", F.col(f"_p_{a}"))))
              for a in names}
@@ -80,8 +99,8 @@ def body_rows(cells: DataFrame, headers: DataFrame, names: dict[str, str]) -> Da
 def positional_rows(cells: DataFrame, files: DataFrame, first_row: int,
                     names: list[str]) -> DataFrame:
     """Rows from ``first_row`` on, cells named by position (1-based), blanks as null."""
-    j = cells.join(files.select("file_id"), "file_id", "left_semi").filter(
-        F.col("row_no") >= first_row)
+    j = drop_copies(cells.join(files.select("file_id"), "file_id", "left_semi").filter(
+        F.col("row_no") >= first_row))
     named = [blank_to_null(F.try_element_at("cells", F.lit(i + 1))).alias(n)
              for i, n in enumerate(names)]
     return j.select("file_id", "row_no", "cells", *named)

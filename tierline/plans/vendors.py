@@ -76,19 +76,18 @@ def _key(name: str) -> str:
 def validate_columns(files: DataFrame, cells: DataFrame) -> DataFrame:
     """(file_id, layout, missing_column) per file and required header name it lacks."""
     checked = {k: v for k, v in HEADER_ROWS.items() if k in REQUIRED_COLUMNS}
-    headers = grid.header_cells(cells, grid.files_of(files, list(checked)), checked)
-    return grid.missing_columns(headers, REQUIRED_COLUMNS)
+    headers = grid.file_headers(cells, grid.files_of(files, list(checked)), checked,
+                                REQUIRED_COLUMNS)
+    return grid.missing_columns(headers)
 
 
 def layout_body(files: DataFrame, cells: DataFrame, layout: str,
                 names: list[str]) -> DataFrame:
     """Rows below the header of valid files of one layout, with the named cells as columns."""
     f = grid.files_of(files, [layout])
-    headers = grid.header_cells(cells, f, {layout: HEADER_ROWS[layout]})
-    if layout in REQUIRED_COLUMNS:
-        bad = grid.missing_columns(headers, {layout: REQUIRED_COLUMNS[layout]}).select("file_id")
-        headers = headers.join(bad, "file_id", "left_anti")
-    return grid.body_rows(cells, headers, {_key(n): n for n in names})
+    headers = grid.file_headers(cells, f, {layout: HEADER_ROWS[layout]},
+                                {layout: REQUIRED_COLUMNS.get(layout, [])})
+    return grid.body_rows(cells, grid.valid_headers(headers), {_key(n): n for n in names})
 
 
 def _out(df: DataFrame, files: DataFrame, cols: list) -> DataFrame:
