@@ -92,8 +92,9 @@ class VersionedTable:
         ``touched`` without rows in ``changed`` are dropped from the table.
         """
         path = self._epoch_path("data", epoch)
-        changed.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
-            .partitionBy(*self.partition_cols).parquet(path)
+        (changed.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(*self.partition_cols)
+         .parquet(path))
         try:
             written = self.spark.read.parquet(path).select(*self.partition_cols).distinct()
         except AnalysisException:
