@@ -7,6 +7,7 @@ from tierline.functions.text import (
     is_blank,
     line_key,
     normalize_id,
+    title_label,
     trim_ws,
 )
 from tierline.functions.numbers import (
@@ -15,7 +16,7 @@ from tierline.functions.numbers import (
     parse_percent,
     parse_percent_auto,
 )
-from tierline.functions.dates import month_label, parse_date, period_label
+from tierline.functions.dates import month_label, month_name, month_number, parse_date, period_label
 from tierline.functions.formatting import attainment, format_money
 
 __all__ = [
@@ -25,12 +26,15 @@ __all__ = [
     "is_blank",
     "line_key",
     "normalize_id",
+    "title_label",
     "trim_ws",
     "parse_money",
     "parse_number",
     "parse_percent",
     "parse_percent_auto",
     "month_label",
+    "month_name",
+    "month_number",
     "parse_date",
     "period_label",
     "attainment",

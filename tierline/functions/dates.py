@@ -37,3 +37,16 @@ def period_label(year: Column | str, month: Column | str) -> Column:
 def month_label(month: Column | str) -> Column:
     """Two-digit month column name suffix: 1 -> 'm01'."""
     return F.format_string("m%02d", _col(month))
+
+
+def month_name(month: Column | str, short: bool = False) -> Column:
+    """1 -> 'January' (or 'Jan')."""
+    day = F.make_date(F.lit(2000), _col(month), F.lit(1))
+    return F.date_format(day, "MMM" if short else "MMMM")
+
+
+def month_number(name: Column | str) -> Column:
+    """'March' or 'Mar' (any case) -> 3; anything else null."""
+    t = F.initcap(F.regexp_replace(_col(name), r"(?U)^\s+|\s+$", ""))
+    text = F.concat(F.lit("2000 "), t, F.lit(" 1"))
+    return F.month(F.coalesce(F.try_to_date(text, "yyyy MMMM d"), F.try_to_date(text, "yyyy MMM d")))

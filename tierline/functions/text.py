@@ -65,3 +65,8 @@ def normalize_id(c: Column | str, strip_zeros: bool = False) -> Column:
     if strip_zeros:
         t = F.when(t.rlike(r"^[0-9]+$"), F.regexp_replace(t, r"^0+(?=[0-9])", "")).otherwise(t)
     return F.when(~is_blank(c, nan_is_blank=True), t)
+
+
+def title_label(c: Column | str) -> Column:
+    """Display label of a line key: trimmed, each word capitalised ('scope care' -> 'Scope Care')."""
+    return F.initcap(trim_ws(c))

@@ -248,3 +248,24 @@ def strip_page_furniture(rows: DataFrame) -> DataFrame:
     kept = d.filter(~drop)
     return kept.withColumn("rep_code_raw", F.first("c0").over(whole)).drop(
         "_b", "_grp", "_k", "_runlen", "_name", "_after_name", "_date_here")
+
+
+# ---------------------------------------------------------------- extracted page tables
+
+def stack_page_tables(pages: DataFrame) -> DataFrame:
+    """One grid per document from tables extracted page by page.
+
+    ``pages`` has ``file_id, page, table_no, row_no, cells``.  Rows are
+    numbered per document in (page, table, row) order; rows whose cells are
+    all blank are dropped, and so are columns blank in every row of the
+    document.  The set of kept column positions is small (one entry per
+    column), so it is gathered per document with a grouped aggregate.
+    """
+    w = Window.partitionBy("file_id").orderBy("page", "table_no", "row_no")
+    rows = pages.filter(~all_blank()).withColumn("_n", F.row_number().over(w))
+    used = (rows.select("file_id", F.posexplode("cells").alias("pos", "cell"))
+            .filter(~is_blank("cell"))
+            .groupBy("file_id").agg(F.array_sort(F.collect_set("pos")).alias("_keep")))
+    j = rows.join(used, "file_id")
+    kept = F.transform("_keep", lambda p: F.try_element_at("cells", p + 1))
+    return j.select("file_id", F.col("_n").cast("bigint").alias("row_no"), kept.alias("cells"))
