@@ -26,6 +26,23 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_derived(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """A small table derived from large inputs, broadcast when its row count allows.
+
+    The planner cannot know how far an aggregate shrinks its input, so it
+    would plan a shuffle of the large side.  Here the small table is cached
+    and counted once (one job that also computes it for the main query), then
+    broadcast.  Beyond ``max_rows`` the cache is released and the join stays
+    a shuffle join.
+    """
+    cached = df.cache()
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
+
+
 def first_by_rank(df: DataFrame, keys: list[str], rank: str, values: list[str],
                   highest: bool = False) -> DataFrame:
     """One row per key: ``values`` of the row with the lowest (or highest) ``rank``.

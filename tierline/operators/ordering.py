@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.operators.joins import broadcast_derived
+
 
 def _asc(c: str) -> Column:
     return F.col(c).asc_nulls_last()
@@ -32,7 +34,8 @@ def ordered_positions(df: DataFrame, key: str, tiebreak: list[str], bucket: Colu
     before = Window.orderBy(_asc(key), F.col("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(F.col(key).alias("_k"), F.col("_bucket").alias("_kb"),
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    j = d.join(offsets, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_bucket") == F.col("_kb")))
+    same_group = F.col(key).eqNullSafe(F.col("_k")) & (F.col("_bucket") == F.col("_kb"))
+    j = d.join(broadcast_derived(offsets), same_group)
     within = Window.partitionBy(key, "_bucket").orderBy(*[_asc(c) for c in tiebreak])
     pos = (F.col("_offset") + F.row_number().over(within)).cast("bigint")
     return j.select(*df.columns, pos.alias(out))
