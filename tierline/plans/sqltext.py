@@ -69,3 +69,77 @@ payout AS (
                       ELSE t + d END AS DECIMAL(25,2)) AS pay
   FROM crossing
 )"""
+
+
+# ---------------------------------------------------------------- statement cleaning fragments
+
+PLAIN_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+
+def sql_str(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("'", "''") + "'"
+
+
+def blank_sql(x: str) -> str:
+    """NULL for a blank cell (null, white space or 'nan'), the cell text otherwise."""
+    t = trim_sql(x)
+    return f"(CASE WHEN {x} IS NULL OR {t} = '' OR lower({t}) = 'nan' THEN NULL ELSE {x} END)"
+
+
+def all_blank_sql(cells: str = "cells") -> str:
+    t = trim_sql("x")
+    return (f"(len(list_filter({cells}, lambda x: NOT (x IS NULL OR {t} = '' OR lower({t}) = 'nan')))"
+            " = 0)")
+
+
+def number_sql(x: str, scale: int = 2, precision: int = 15, strip: str | None = None,
+               default: str | None = None) -> str:
+    """A plain number rounded half-up; ``strip`` is a character class removed first."""
+    t = x if strip is None else f"regexp_replace({x}, '{strip}', '', 'g')"
+    t = trim_sql(t)
+    out = (f"(CASE WHEN regexp_full_match({t}, '{PLAIN_NUMBER}') THEN "
+           f"CAST(round(CAST({t} AS DECIMAL(38,12)), {scale}) AS DECIMAL({precision},{scale})) END)")
+    return out if default is None else f"coalesce({out}, CAST({default} AS DECIMAL({precision},{scale})))"
+
+
+MONEY_STRIP = r"[$," + WS_CLASS[1:-1] + "]"
+
+
+def money_sql(x: str, default: str | None = None) -> str:
+    return number_sql(x, 2, 15, strip=MONEY_STRIP, default=default)
+
+
+def percent_sql(x: str, divide: bool, comma: bool = False, scale: int = 6,
+                precision: int = 9) -> str:
+    t = f"regexp_replace({x}, '[%" + WS_CLASS[1:-1] + "]', '', 'g')"
+    if comma:
+        t = f"replace({t}, ',', '.')"
+    v = f"CAST({t} AS DECIMAL(38,12))" + (" * 0.01" if divide else "")
+    return (f"(CASE WHEN regexp_full_match({t}, '{PLAIN_NUMBER}') THEN "
+            f"CAST(round({v}, {scale}) AS DECIMAL({precision},{scale})) END)")
+
+
+def id_sql(x: str, strip_zeros: bool = False) -> str:
+    t = f"regexp_replace({trim_sql(x)}, '\\.0$', '')"
+    if strip_zeros:
+        t = f"(CASE WHEN regexp_full_match({t}, '[0-9]+') THEN regexp_replace({t}, '^0+([0-9])', '\\1') ELSE {t} END)"
+    return f"(CASE WHEN {blank_sql(x)} IS NULL THEN NULL ELSE {t} END)"
+
+
+_DATE_SHAPES = {
+    "iso_time": (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$", "%Y-%m-%d"),
+    "iso": (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})$", "%Y-%m-%d"),
+    "mdy_slash": (r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})$", "%m/%d/%Y"),
+    "mdy_dash": (r"^([0-9]{1,2}-[0-9]{1,2}-[0-9]{4})$", "%m-%d-%Y"),
+}
+
+
+def date_sql(x: str, shapes: tuple[str, ...]) -> str:
+    t = trim_sql(x)
+    parts = []
+    for name in shapes:
+        pattern, fmt = _DATE_SHAPES[name]
+        part = f"regexp_extract({t}, '{pattern}', 1)"
+        parts.append(f"CAST(try_strptime(nullif({part}, ''), '{fmt}') AS DATE)")
+    return f"coalesce({', '.join(parts)})"

@@ -20,6 +20,19 @@ from tierline.functions.dates import parse_date
 from tierline.functions.numbers import parse_money, parse_number, parse_percent, parse_percent_auto
 from tierline.functions.text import clean_text, collapse_ws, is_blank, normalize_id, trim_ws
 from tierline.operators import attribution, grid
+from tierline.plans.sqltext import (
+    PLAIN_NUMBER,
+    WS_CLASS,
+    all_blank_sql,
+    blank_sql,
+    date_sql,
+    id_sql,
+    money_sql,
+    number_sql,
+    percent_sql,
+    sql_str,
+    trim_sql,
+)
 from tierline.sources.tables import Tables
 
 # Header row (1-based sheet row) of each layout; summit_pages has none.
@@ -391,3 +404,269 @@ def clean_summit_sheet_statement(spark: SparkSession, base: str) -> DataFrame:
 def clean_summit_printed_report(spark: SparkSession, base: str) -> DataFrame:
     _, files, cells = _inputs(spark, base)
     return clean_summit_pages(files, cells)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _body_sql(layout: str, names: list[str]) -> str:
+    """CTEs ``files``, ``heads``, ``valid`` and ``body``: rows below a valid header, cells named."""
+    hr = HEADER_ROWS[layout]
+    req = "[" + ", ".join(sql_str(n) for n in REQUIRED_COLUMNS[layout]) + "]"
+    cols = ",\n       ".join(
+        f"{blank_sql('c.cells[list_position(v.header, ' + sql_str(n) + ')]')} AS {_key(n)}"
+        for n in names)
+    return f"""
+files AS (SELECT * FROM statement_files WHERE layout = '{layout}'),
+heads AS (
+  SELECT c.file_id, list_transform(c.cells, lambda x: {trim_sql('x')}) AS header
+  FROM statement_cells c JOIN files f ON c.file_id = f.file_id WHERE c.row_no = {hr}
+),
+valid AS (SELECT file_id, header FROM heads WHERE list_has_all(header, {req})),
+body AS (
+  SELECT c.file_id, c.row_no, c.cells,
+       {cols}
+  FROM statement_cells c JOIN valid v ON c.file_id = v.file_id WHERE c.row_no > {hr}
+)"""
+
+
+def _first_rule_sql(source: str, field: str | None = None, trim_key: bool = False) -> str:
+    key = trim_sql("field_value") if trim_key else "field_value"
+    cond = f"source = {sql_str(source)}" + (f" AND customer_field = {sql_str(field)}" if field else "")
+    return (f"(SELECT {key} AS k, arg_min(sales_rep, rule_no) AS rep FROM territories "
+            f"WHERE {cond} GROUP BY 1)")
+
+
+def _period_sql(select: str, source: str = "x") -> str:
+    return (f"SELECT {select}, f.commission_year, f.commission_month FROM {source} "
+            f"JOIN statement_files f ON {source}.file_id = f.file_id")
+
+
+VALIDATE_STATEMENT_COLUMNS_SQL = "\n".join([
+    "WITH req AS (",
+    "  " + "\n  UNION ALL ".join(
+        f"SELECT {sql_str(layout)} AS layout, {HEADER_ROWS[layout]} AS header_row, "
+        f"unnest([{', '.join(sql_str(n) for n in names)}]) AS missing_column"
+        for layout, names in REQUIRED_COLUMNS.items()),
+    "),",
+    "fh AS (",
+    "  SELECT f.file_id, f.layout, list_transform(c.cells, lambda x: " + trim_sql("x") + ") AS header",
+    "  FROM statement_files f",
+    "  LEFT JOIN (SELECT DISTINCT layout, header_row FROM req) r ON f.layout = r.layout",
+    "  LEFT JOIN statement_cells c ON c.file_id = f.file_id AND c.row_no = r.header_row",
+    "  WHERE r.layout IS NOT NULL",
+    ")",
+    "SELECT fh.file_id, fh.layout, req.missing_column FROM fh JOIN req ON fh.layout = req.layout",
+    "WHERE NOT coalesce(list_contains(fh.header, req.missing_column), false)",
+])
+
+_CYG_FILL = ["Invoice", "Sales Rep", "Cust. ID", "Cust- Name", "Name", "Address", "City", "State"]
+
+CLEAN_CYGNUS_STATEMENT_SQL = f"""
+WITH {_body_sql("cygnus", REQUIRED_COLUMNS["cygnus"])},
+kept AS (
+  SELECT * FROM body
+  WHERE NOT {all_blank_sql()}
+    AND NOT coalesce(contains(lower(cells[1]), 'total'), false)
+    AND NOT coalesce(contains(lower(cust_id), 'total'), false)
+),
+filled AS (
+  SELECT file_id, row_no, closeddate, rep_pct, invoice_total, total_rep_due,
+         {", ".join(f"last_value({_key(c)} IGNORE NULLS) OVER w AS {_key(c)}" for c in _CYG_FILL)}
+  FROM kept
+  WINDOW w AS (PARTITION BY file_id ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+x AS (
+  SELECT file_id, row_no, {id_sql('invoice')} AS invoice, {trim_sql('name')} AS customer_name,
+         {date_sql('closeddate', ('iso_time', 'mdy_slash'))} AS revenue_date,
+         {money_sql('invoice_total')} AS invoice_total, {money_sql('total_rep_due')} AS total_rep_due,
+         {percent_sql('rep_pct', divide=False, comma=True, scale=4)} AS rep_percent
+  FROM filled WHERE invoice IS NOT NULL
+),
+y AS (SELECT x.*, t.rep AS sales_rep FROM x LEFT JOIN {_first_rule_sql('Cygnus')} t
+      ON t.k = x.customer_name)
+{_period_sql("y.file_id, y.row_no, invoice, customer_name, revenue_date, invoice_total, total_rep_due, rep_percent, sales_rep", "y")}
+"""
+
+CLEAN_LOGIQUIP_STATEMENT_SQL = f"""
+WITH {_body_sql("logiquip", REQUIRED_COLUMNS["logiquip"])},
+a AS (
+  SELECT * FROM body WHERE NOT {all_blank_sql()}
+    AND NOT coalesce(contains(lower(doc_num), 'total'), false)
+),
+b AS (
+  SELECT file_id, row_no, doc_num, comm_rate, doc_amt, comm_amt,
+         last_value(customer IGNORE NULLS) OVER w AS customer,
+         last_value(ship_to_zip IGNORE NULLS) OVER w AS ship_to_zip,
+         last_value({date_sql('date_paid', ('mdy_dash', 'iso'))} IGNORE NULLS) OVER w AS revenue_date
+  FROM a
+  WINDOW w AS (PARTITION BY file_id ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+c AS (
+  SELECT *, {percent_sql('comm_rate', divide=True, comma=True)} AS rate FROM b
+),
+d AS (
+  SELECT file_id, row_no, revenue_date, rate, doc_amt, comm_amt,
+         last_value(customer IGNORE NULLS) OVER w AS customer,
+         last_value(ship_to_zip IGNORE NULLS) OVER w AS ship_to_zip,
+         last_value(doc_num IGNORE NULLS) OVER w AS doc_num
+  FROM c WHERE rate IS NOT NULL
+  WINDOW w AS (PARTITION BY file_id ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+x AS (
+  SELECT file_id, row_no, doc_num, customer, {id_sql('ship_to_zip', True)} AS ship_to_zip,
+         revenue_date, rate AS comm_rate, {money_sql('doc_amt')} AS doc_amt,
+         {money_sql('comm_amt')} AS comm_amt
+  FROM d
+),
+y AS (
+  SELECT x.*, x.ship_to_zip || '; ' || x.customer AS stepping_stone FROM x
+),
+z AS (
+  SELECT y.*, (SELECT arg_min(t.sales_rep, t.rule_no) FROM territories t
+               WHERE t.source = 'Logiquip' AND t.field_value = y.stepping_stone
+                 AND t.valid_from <= y.revenue_date
+                 AND (t.valid_until IS NULL OR y.revenue_date <= t.valid_until)) AS sales_rep
+  FROM y
+)
+{_period_sql("z.file_id, z.row_no, doc_num, customer, ship_to_zip, stepping_stone, revenue_date, comm_rate, doc_amt, comm_amt, sales_rep", "z")}
+"""
+
+CLEAN_CHEMENCE_STATEMENT_SQL = f"""
+WITH {_body_sql("chemence", REQUIRED_COLUMNS["chemence"])},
+x AS (
+  SELECT file_id, row_no, {id_sql('source_id', True)} AS source_id,
+         {id_sql('account_number', True)} AS account_number,
+         {trim_sql('account_name')} AS account_name, {id_sql('zip', True)} AS zip,
+         {date_sql('invoice_date', ('iso_time', 'mdy_slash'))} AS revenue_date,
+         {money_sql('qty_shipped', '0')} AS qty_shipped, {money_sql('sales_total', '0')} AS sales_total,
+         {money_sql('commission', '0')} AS commission
+  FROM body WHERE NOT {all_blank_sql()}
+),
+c AS (
+  SELECT *, CAST(sales_total * 100 AS HUGEINT) AS s, CAST(commission * 100 AS HUGEINT) AS m FROM x
+),
+p AS (
+  SELECT *, CASE WHEN s = 0 THEN CAST(0 AS DECIMAL(15,2)) ELSE
+         CAST(CAST(sign(m) * sign(s) * ((abs(m) * 200 + abs(s)) // (2 * abs(s))) AS DECIMAL(18,0))
+              * 0.01 AS DECIMAL(15,2)) END AS comm_pct
+  FROM c
+),
+y AS (SELECT p.*, t.rep AS sales_rep FROM p
+      LEFT JOIN {_first_rule_sql('Chemence', 'Source ID')} t ON t.k = p.source_id)
+{_period_sql("y.file_id, y.row_no, source_id, account_number, account_name, zip, revenue_date, qty_shipped, sales_total, commission, comm_pct, sales_rep", "y")}
+"""
+
+CLEAN_INSPEKTOR_STATEMENT_SQL = f"""
+WITH {_body_sql("inspektor", REQUIRED_COLUMNS["inspektor"])},
+a AS (
+  SELECT *, regexp_replace({trim_sql('name')}, '{WS_CLASS}+', ' ', 'g') AS rep,
+         {date_sql('date', ('mdy_slash', 'iso'))} AS revenue_date
+  FROM body
+),
+k AS (SELECT * FROM a WHERE rep IS NOT NULL AND rep <> ''),
+bad AS (SELECT DISTINCT file_id FROM k WHERE date IS NOT NULL AND revenue_date IS NULL),
+x AS (
+  SELECT k.file_id, row_no, rep AS sales_rep, revenue_date,
+         {trim_sql('customer_project')} AS customer_project, {number_sql('quantity')} AS quantity,
+         {money_sql('total')} AS total,
+         {percent_sql('commission_pct', divide=True)} AS commission_pct, {money_sql('formula')} AS formula
+  FROM k WHERE k.file_id NOT IN (SELECT file_id FROM bad)
+)
+{_period_sql("x.file_id, x.row_no, sales_rep, revenue_date, customer_project, quantity, total, commission_pct, formula")}
+"""
+
+_NOVO_PCT_T = trim_sql("commission_percentage")
+_NOVO_BODY = f"replace(regexp_replace({_NOVO_PCT_T}, '[%" + WS_CLASS[1:-1] + "]', '', 'g'), ',', '.')"
+
+CLEAN_NOVO_STATEMENT_SQL = f"""
+WITH {_body_sql("novo", REQUIRED_COLUMNS["novo"])},
+a AS (
+  SELECT *, CASE WHEN regexp_full_match({_NOVO_BODY}, '{PLAIN_NUMBER}')
+                 THEN CAST({_NOVO_BODY} AS DECIMAL(38,12)) END AS pct_num
+  FROM body
+),
+x AS (
+  SELECT file_id, row_no, {id_sql('customer_number')} AS customer_number,
+         {id_sql('invoice_number')} AS invoice_number,
+         {date_sql('invoice_date', ('iso_time', 'mdy_slash'))} AS revenue_date,
+         {money_sql('extension', '0')} AS extension,
+         CAST(coalesce(round(CASE WHEN contains({_NOVO_PCT_T}, '%') THEN pct_num * 0.01
+                                  WHEN pct_num < 1 THEN pct_num
+                                  ELSE pct_num * 0.01 END, 4), 0) AS DECIMAL(9,4))
+           AS commission_percentage,
+         {money_sql('commission_amount', '0')} AS commission_amount
+  FROM a
+),
+y AS (SELECT x.*, t.rep AS sales_rep FROM x
+      LEFT JOIN {_first_rule_sql('NOVO DIRECT', 'Customer Number')} t ON t.k = x.customer_number)
+{_period_sql("y.file_id, y.row_no, customer_number, invoice_number, revenue_date, extension, commission_percentage, commission_amount, sales_rep", "y")}
+"""
+
+CLEAN_QUICKBOOKS_STATEMENT_SQL = f"""
+WITH {_body_sql("quickbooks", REQUIRED_COLUMNS["quickbooks"] + ["Company name"])},
+a AS (
+  SELECT * FROM body
+  WHERE NOT {all_blank_sql()}
+    AND NOT coalesce({number_sql('line_order')} = 0, false)
+    AND NOT coalesce({trim_sql('company_name')} = {sql_str(INTERNAL_TRANSFER_CUSTOMER)}, false)
+    AND NOT coalesce(contains(lower(purchase_description), 'shipping'), false)
+),
+b AS (SELECT *, {date_sql('date', ('mdy_slash', 'iso'))} AS revenue_date FROM a
+      WHERE quantity IS NOT NULL),
+x AS (
+  SELECT file_id, row_no, revenue_date, {trim_sql('service_lines')} AS service_line,
+         {trim_sql('customer')} AS customer, {money_sql('amount_line', '0')} AS amount_line,
+         {money_sql('purchase_price', '0')} AS purchase_price,
+         {number_sql('quantity', default='0')} AS quantity, {trim_sql('sales_rep_name')} AS sales_rep
+  FROM b WHERE revenue_date IS NOT NULL
+),
+m AS (
+  SELECT {trim_sql('service_line')} AS k,
+         coalesce({trim_sql('arg_max_null(product_line, rule_no)')}, '') AS pl
+  FROM service_map GROUP BY 1
+),
+y AS (
+  SELECT x.*, CAST(round(amount_line - purchase_price * quantity, 2) AS DECIMAL(15,2)) AS margin,
+         coalesce(m.pl, '') AS product_line
+  FROM x LEFT JOIN m ON m.k = x.service_line
+)
+{_period_sql("y.file_id, y.row_no, revenue_date, service_line, customer, amount_line, purchase_price, quantity, margin, product_line, sales_rep", "y")}
+"""
+
+CLEAN_SUNOPTIC_STATEMENT_SQL = f"""
+WITH {_body_sql("sunoptic", REQUIRED_COLUMNS["sunoptic"])},
+x AS (
+  SELECT file_id, row_no, {trim_sql('invoice_id')} AS invoice_id, {trim_sql('customer_id')} AS customer_id,
+         {date_sql('invoice_date', ('iso_time', 'mdy_slash'))} AS revenue_date,
+         {money_sql('unit_price')} AS unit_price, {number_sql('ship_qty')} AS ship_qty,
+         {money_sql('line_amount')} AS line_amount,
+         {percent_sql('commission_pct', divide=False, scale=4)} AS commission_pct,
+         {money_sql('commission_usd')} AS commission_amount
+  FROM body WHERE coalesce({", ".join(_key(c) for c in SUNOPTIC_KEY_SPAN)}) IS NOT NULL
+),
+y AS (SELECT x.*, t.rep AS sales_rep FROM x
+      LEFT JOIN {_first_rule_sql('Sunoptics', trim_key=True)} t ON t.k = x.customer_id)
+{_period_sql("y.file_id, y.row_no, invoice_id, customer_id, revenue_date, unit_price, ship_qty, line_amount, commission_pct, commission_amount, sales_rep", "y")}
+"""
+
+CLEAN_SUMMIT_SHEET_STATEMENT_SQL = f"""
+WITH {_body_sql("summit_sheet", REQUIRED_COLUMNS["summit_sheet"])},
+x AS (
+  SELECT b.file_id, b.row_no, row_labels AS client_name, {trim_sql('st')} AS state,
+         {id_sql('zip_code')} AS zip_code, {id_sql('invoice_no')} AS invoice,
+         {number_sql('commrate', 2, 9, strip='[$,]')} AS comm_rate,
+         {money_sql('sum_of_net_sales_amount')} AS net_sales, {money_sql('sum_of_comm_usd')} AS comm_amount,
+         CAST(try_strptime(printf('%04d-%02d-01', f.revenue_year, f.revenue_month), '%Y-%m-%d') AS DATE)
+           AS revenue_date,
+         CAST(NULL AS VARCHAR) AS sales_rep
+  FROM body b JOIN statement_files f ON b.file_id = f.file_id
+  WHERE st IS NOT NULL AND zip_code IS NOT NULL AND invoice_no IS NOT NULL AND item IS NOT NULL
+    AND commrate IS NOT NULL
+)
+{_period_sql("x.file_id, x.row_no, client_name, state, zip_code, invoice, comm_rate, net_sales, comm_amount, revenue_date, sales_rep")}
+"""
+
+CHECK_QUICKBOOKS_AMOUNTS_SQL = f"""
+WITH q AS ({CLEAN_QUICKBOOKS_STATEMENT_SQL})
+SELECT file_id, row_no, amount_line, sales_rep FROM q WHERE amount_line <= 0
+"""
