@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.text import trim_ws
-from tierline.operators.joins import first_by_rank, sized_broadcast
+from tierline.operators.joins import BROADCAST_ROW_LIMIT, first_by_rank, sized_broadcast
 
 
 def _rules(territories: DataFrame, source: str | None, field: str | None,
@@ -43,7 +43,8 @@ def assign_rep(lines: DataFrame, territories: DataFrame, key: Column | str,
                trim_key: bool = False, out: str = "sales_rep") -> DataFrame:
     """Lines with ``out`` set to the first-matching rule's rep (null when none matches)."""
     rules = sized_broadcast(first_match(territories, source, field, trim_key)
-                            .select("lookup_key", F.col("sales_rep").alias("_rep")))
+                            .select("lookup_key", F.col("sales_rep").alias("_rep")),
+                            bound=territories)
     k = F.col(key) if isinstance(key, str) else key
     cols = [c for c in lines.columns if c != out]
     j = lines.withColumn("_key", k).join(rules, F.col("_key") == F.col("lookup_key"), "left")
@@ -80,9 +81,11 @@ def assign_rep_by_date(lines: DataFrame, territories: DataFrame, key: Column | s
 
     A null date or a key with no valid rule gives null.
     """
+    # Segments per key are at most twice the key's rules.
     tl = sized_broadcast(rep_timeline(territories, source, field, trim_key)
                          .select("lookup_key", "seg_from", "seg_until",
-                                 F.col("sales_rep").alias("_rep")))
+                                 F.col("sales_rep").alias("_rep")),
+                         max_rows=BROADCAST_ROW_LIMIT // 2, bound=territories)
     k = F.col(key) if isinstance(key, str) else key
     cols = [c for c in lines.columns if c != out]
     d = F.col(date)
@@ -114,7 +117,8 @@ def map_product_line(lines: DataFrame, service_map: DataFrame, service_col: str,
                      out: str = "product_line") -> DataFrame:
     """Lines with the product line of their trimmed service line; '' when unmapped."""
     m = sized_broadcast(service_lines(service_map)
-                        .select(F.col("service_line").alias("_svc"), F.col("product_line").alias("_pl")))
+                        .select(F.col("service_line").alias("_svc"), F.col("product_line").alias("_pl")),
+                        bound=service_map)
     cols = [c for c in lines.columns if c != out]
     j = lines.withColumn("_k", trim_ws(service_col)).join(m, F.col("_k") == F.col("_svc"), "left")
     return j.select(*cols, F.coalesce(F.col("_pl"), F.lit("")).alias(out))

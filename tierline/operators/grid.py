@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tierline.functions.text import blank_to_null, is_blank, trim_ws
 
@@ -35,6 +36,23 @@ def files_of(files: DataFrame, layouts: list[str]) -> DataFrame:
     return files.filter(F.col("layout").isin(layouts))
 
 
+def cells_by_file(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Cell rows tagged with their file's layout, hash-partitioned by file and persisted.
+
+    Cleaning all layouts from this one frame reads and shuffles the cells
+    once: each layout filters the persisted copy, and the per-file windows
+    find it already partitioned.  Blocks lost with an executor are
+    recomputed from the lineage.
+    """
+    tagged = cells.join(files.select("file_id", "layout"), "file_id")
+    return tagged.repartition("file_id").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def of_layout(cells: DataFrame, layout: str) -> DataFrame:
+    """The cells of one layout when they carry it (see ``cells_by_file``), else all cells."""
+    return cells.filter(F.col("layout") == layout) if "layout" in cells.columns else cells
+
+
 def file_headers(cells: DataFrame, files: DataFrame, header_rows: dict[str, int],
                  required: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per file of the given layouts: its trimmed header and the required names it lacks.

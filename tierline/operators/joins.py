@@ -9,20 +9,37 @@ execution may still turn into a broadcast or split when skewed.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest reduced dimension broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Row counts of dimension frames already counted, by frame identity.
+_COUNTED: dict[int, tuple[weakref.ref, int]] = {}
+
+
+def _rows(df: DataFrame, max_rows: int) -> int:
+    hit = _COUNTED.get(id(df))
+    if hit is not None and hit[0]() is df:
+        return hit[1]
+    n = df.limit(max_rows + 1).count()
+    _COUNTED[id(df)] = (weakref.ref(df, lambda _r, k=id(df): _COUNTED.pop(k, None)), n)
+    return n
+
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                    bound: DataFrame | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    The count is an extra job, so use this only on small inputs such as
-    dimension tables, not on anything derived from the fact table.
+    ``bound`` is a table ``df`` was reduced from (a filter or a per-key
+    reduction never adds rows); counting it instead lets several lookups on
+    one dimension share one count.  The count is an extra job, so use this
+    only on dimension tables, not on anything derived from the fact table.
     """
-    n = df.limit(max_rows + 1).count()
+    n = _rows(bound if bound is not None else df, max_rows)
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -45,7 +45,7 @@ def price_lines(lines: DataFrame, rates: DataFrame) -> DataFrame:
     The rate table is reduced to one row per rep and broadcast after a size
     check, so the fact side is never shuffled for this join.
     """
-    r = sized_broadcast(usable_rates(rates))
+    r = sized_broadcast(usable_rates(rates), bound=rates)
     cols = lines.columns
     joined = lines.join(r, on="sales_rep", how="left")
     tier1, diff = tier_amounts()
@@ -63,7 +63,7 @@ def unpriced_reason(lines: DataFrame, rates: DataFrame) -> DataFrame:
     The first reason that applies wins: no rep, no rate row, several rate
     rows, no revenue, no rate.
     """
-    r = sized_broadcast(rate_lookup(rates))
+    r = sized_broadcast(rate_lookup(rates), bound=rates)
     j = lines.join(r, on="sales_rep", how="left")
     reason = (F.when(F.col("sales_rep").isNull(), "no rep")
               .when(F.col("rate_rows").isNull(), "no rate row")

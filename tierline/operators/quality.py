@@ -23,7 +23,8 @@ def check_territories(territories: DataFrame, rates: DataFrame) -> DataFrame:
 
     Reps are compared trimmed.  Overlapping or repeated rules are allowed.
     """
-    known = sized_broadcast(rates.select(trim_ws("sales_rep").alias("_known")).distinct())
+    known = sized_broadcast(rates.select(trim_ws("sales_rep").alias("_known")).distinct(),
+                            bound=rates)
     t = territories.join(known, trim_ws(territories.sales_rep) == F.col("_known"), "left")
     checks = [(is_blank(c), f"blank {c}") for c in TERRITORY_REQUIRED]
     checks.append((F.col("valid_from").isNull(), "blank valid_from"))

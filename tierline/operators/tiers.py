@@ -79,7 +79,7 @@ def with_crossing(monthly: DataFrame, thresholds: DataFrame, group: list[str] =
     keyed by rep, line and year whatever extra keys (such as the source) the
     group carries.
     """
-    thr = sized_broadcast(threshold_lookup(thresholds))
+    thr = sized_broadcast(threshold_lookup(thresholds), bound=thresholds)
     df = monthly.join(thr, on=["sales_rep", "product_line", "commission_year"], how="left")
     run = Window.partitionBy(*group).orderBy(MONTH).rowsBetween(Window.unboundedPreceding,
                                                                 Window.currentRow)

@@ -98,6 +98,7 @@ def layout_body(files: DataFrame, cells: DataFrame, layout: str,
                 names: list[str]) -> DataFrame:
     """Rows below the header of valid files of one layout, with the named cells as columns."""
     f = grid.files_of(files, [layout])
+    cells = grid.of_layout(cells, layout)
     headers = grid.file_headers(cells, f, {layout: HEADER_ROWS[layout]},
                                 {layout: REQUIRED_COLUMNS.get(layout, [])})
     return grid.body_rows(cells, grid.valid_headers(headers), {_key(n): n for n in names})
@@ -273,7 +274,7 @@ TERNIO_POSITIONS = ["client", "date_txt", "ttype", "memo", "num_txt", "invoiced_
 def clean_ternio(files: DataFrame, cells: DataFrame, territories: DataFrame) -> DataFrame:
     """Ternio ledger: fold client, payment and invoice rows; flat 7% commission; dated rep."""
     f = grid.files_of(files, ["ternio"])
-    d = grid.positional_rows(cells, f, HEADER_ROWS["ternio"] + 1, TERNIO_POSITIONS)
+    d = grid.positional_rows(grid.of_layout(cells, "ternio"), f, HEADER_ROWS["ternio"] + 1, TERNIO_POSITIONS)
     d = d.filter(F.coalesce(*[F.col(c) for c in TERNIO_POSITIONS[:5]]).isNotNull())
     rec = grid.pair_ledger_rows(d)
     paid = parse_money("paid_txt", default=0)
@@ -318,7 +319,7 @@ SUMMIT_PAGE_POSITIONS = ["c0", "invoice", "item", "net_sales_txt", "rate_txt", "
 def clean_summit_pages(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Summit printed report: strip furniture, take period and rep code from the page, merge address rows."""
     f = grid.files_of(files, ["summit_pages"])
-    d = grid.positional_rows(cells, f, 1, SUMMIT_PAGE_POSITIONS)
+    d = grid.positional_rows(grid.of_layout(cells, "summit_pages"), f, 1, SUMMIT_PAGE_POSITIONS)
     d = grid.strip_page_furniture(d)
     nxt = F.lead("c0").over(grid.file_order())
     d = d.withColumn("_addr", F.when(F.col("invoice").isNotNull(), nxt))
