@@ -115,11 +115,11 @@ def body_rows(cells: DataFrame, headers: DataFrame, names: dict[str, str]) -> Da
 
 
 def positional_rows(cells: DataFrame, files: DataFrame, first_row: int,
-                    names: list[str]) -> DataFrame:
+                    names: list[str], nan_is_blank: bool = True) -> DataFrame:
     """Rows from ``first_row`` on, cells named by position (1-based), blanks as null."""
     j = drop_copies(cells.join(files.select("file_id"), "file_id", "left_semi").filter(
         F.col("row_no") >= first_row))
-    named = [blank_to_null(F.try_element_at("cells", F.lit(i + 1))).alias(n)
+    named = [blank_to_null(F.try_element_at("cells", F.lit(i + 1)), nan_is_blank).alias(n)
              for i, n in enumerate(names)]
     return j.select("file_id", "row_no", "cells", *named)
 

@@ -21,6 +21,7 @@ from tierline.functions.numbers import parse_money, parse_number, parse_percent,
 from tierline.functions.text import clean_text, collapse_ws, is_blank, normalize_id, trim_ws
 from tierline.operators import attribution, grid
 from tierline.plans.sqltext import (
+    MONEY_STRIP,
     PLAIN_NUMBER,
     WS_CLASS,
     all_blank_sql,
@@ -319,7 +320,8 @@ SUMMIT_PAGE_POSITIONS = ["c0", "invoice", "item", "net_sales_txt", "rate_txt", "
 def clean_summit_pages(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Summit printed report: strip furniture, take period and rep code from the page, merge address rows."""
     f = grid.files_of(files, ["summit_pages"])
-    d = grid.positional_rows(grid.of_layout(cells, "summit_pages"), f, 1, SUMMIT_PAGE_POSITIONS)
+    d = grid.positional_rows(grid.of_layout(cells, "summit_pages"), f, 1, SUMMIT_PAGE_POSITIONS,
+                             nan_is_blank=False)
     d = grid.strip_page_furniture(d)
     nxt = F.lead("c0").over(grid.file_order())
     d = d.withColumn("_addr", F.when(F.col("invoice").isNotNull(), nxt))
@@ -671,3 +673,178 @@ CHECK_QUICKBOOKS_AMOUNTS_SQL = f"""
 WITH q AS ({CLEAN_QUICKBOOKS_STATEMENT_SQL})
 SELECT file_id, row_no, amount_line, sales_rep FROM q WHERE amount_line <= 0
 """
+
+
+def _cell_sql(i: int, nan: bool = True) -> str:
+    c = f"c.cells[{i}]"
+    if nan:
+        return blank_sql(c)
+    return f"(CASE WHEN {c} IS NULL OR {trim_sql(c)} = '' THEN NULL ELSE {c} END)"
+
+
+# The ledger rule as the sequential walk it is: from the file's first row,
+# each visited row absorbs 0, 1 or 2 following rows and the walk jumps past them.
+CLEAN_TERNIO_LEDGER_SQL = f"""
+WITH RECURSIVE
+r AS (
+  SELECT c.file_id, c.row_no,
+         {", ".join(f"{_cell_sql(i + 1)} AS {n}" for i, n in enumerate(TERNIO_POSITIONS))}
+  FROM statement_cells c JOIN statement_files f ON c.file_id = f.file_id
+  WHERE f.layout = 'ternio' AND c.row_no > {HEADER_ROWS["ternio"]}
+),
+k AS (SELECT * FROM r WHERE coalesce(client, date_txt, ttype, memo, num_txt) IS NOT NULL),
+p AS (
+  SELECT *, row_number() OVER w AS i, count(*) OVER (PARTITION BY file_id) AS n,
+         lead(ttype, 1) OVER w AS t1, lead(ttype, 2) OVER w AS t2,
+         lead(date_txt, 1) OVER w AS d1, lead(date_txt, 2) OVER w AS d2,
+         lead(paid_txt, 1) OVER w AS p1,
+         lead(memo, 1) OVER w AS m1, lead(memo, 2) OVER w AS m2,
+         lead(num_txt, 1) OVER w AS n1, lead(num_txt, 2) OVER w AS n2,
+         lead(invoiced_txt, 1) OVER w AS v1, lead(invoiced_txt, 2) OVER w AS v2,
+         last_value(client IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY row_no
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS client_above
+  FROM k WINDOW w AS (PARTITION BY file_id ORDER BY row_no)
+),
+a AS (
+  SELECT *, CASE WHEN client IS NOT NULL AND i + 2 <= n AND t1 = 'Payment' AND t2 = 'Invoice' THEN 2
+                 WHEN client IS NULL AND ttype = 'Payment' AND i > 1 AND i < n THEN 1
+                 ELSE 0 END AS absorb
+  FROM p
+),
+walk AS (
+  SELECT file_id, CAST(1 AS BIGINT) AS i FROM a WHERE i = 1
+  UNION ALL
+  SELECT w.file_id, w.i + 1 + a.absorb FROM walk w JOIN a ON a.file_id = w.file_id AND a.i = w.i
+  WHERE w.i + 1 + a.absorb <= a.n
+),
+rec AS (
+  SELECT a.file_id, a.row_no,
+         CASE WHEN absorb = 1 THEN client_above ELSE client END AS client_name,
+         CASE WHEN absorb = 2 THEN d1 ELSE date_txt END AS date_txt,
+         CASE WHEN absorb = 2 THEN p1 ELSE paid_txt END AS paid_txt,
+         CASE WHEN absorb = 2 THEN d2 WHEN absorb = 1 THEN d1 END AS invoice_date_txt,
+         CASE WHEN absorb = 2 THEN m2 WHEN absorb = 1 THEN m1 ELSE memo END AS memo,
+         CASE WHEN absorb = 2 THEN n2 WHEN absorb = 1 THEN n1 ELSE num_txt END AS num_txt,
+         CASE WHEN absorb = 2 THEN v2 WHEN absorb = 1 THEN v1 ELSE invoiced_txt END AS invoiced_txt
+  FROM walk JOIN a ON a.file_id = walk.file_id AND a.i = walk.i
+  WHERE NOT (a.client IS NOT NULL AND a.i = a.n)
+),
+x AS (
+  SELECT file_id, row_no, client_name,
+         {date_sql('date_txt', ('iso_time', 'mdy_slash'))} AS revenue_date,
+         {money_sql('paid_txt', '0')} AS paid,
+         {date_sql('invoice_date_txt', ('iso_time', 'mdy_slash'))} AS invoice_date,
+         memo, {id_sql("replace(num_txt, ',', '')", True)} AS num,
+         {money_sql('invoiced_txt', '0')} AS invoiced
+  FROM rec
+),
+y AS (
+  SELECT x.*, CAST(round(paid * 0.07, 2) AS DECIMAL(15,2)) AS comm_amount,
+         (SELECT arg_min(t.sales_rep, t.rule_no) FROM territories t
+          WHERE t.source = 'Ternio' AND t.field_value = {trim_sql('x.client_name')}
+            AND t.valid_from <= x.revenue_date
+            AND (t.valid_until IS NULL OR x.revenue_date <= t.valid_until)) AS sales_rep
+  FROM x
+)
+{_period_sql("y.file_id, y.row_no, client_name, revenue_date, paid, invoice_date, memo, num, invoiced, comm_amount, sales_rep", "y")}
+"""
+
+_FIRST_FILLED = f"list_filter(c.cells, lambda x: x IS NOT NULL AND {trim_sql('x')} <> '')[1]"
+
+CLEAN_SUMMIT_PRINTED_REPORT_SQL = f"""
+WITH
+r AS (
+  SELECT c.file_id, c.row_no,
+         {", ".join(f"{_cell_sql(i + 1, nan=False)} AS {n}" for i, n in enumerate(SUMMIT_PAGE_POSITIONS))},
+         split_part({_FIRST_FILLED}, ' ', 1) AS head
+  FROM statement_cells c JOIN statement_files f ON c.file_id = f.file_id
+  WHERE f.layout = 'summit_pages'
+),
+g AS (
+  SELECT *, sum(CASE WHEN c0 IS NULL THEN 0 ELSE 1 END) OVER w AS grp,
+         coalesce(starts_with({trim_sql('c0')}, 'Name'), false) AS is_name,
+         coalesce(starts_with({trim_sql('c0')}, 'Total'), false) AS is_total
+  FROM r WINDOW w AS (PARTITION BY file_id ORDER BY row_no
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+b AS (
+  SELECT *,
+         CASE WHEN c0 IS NULL THEN row_number() OVER (PARTITION BY file_id, grp, c0 IS NULL
+                                                      ORDER BY row_no) END AS k,
+         CASE WHEN c0 IS NULL THEN count(*) OVER (PARTITION BY file_id, grp, c0 IS NULL) END
+           AS runlen,
+         coalesce(lag(is_name) OVER (PARTITION BY file_id ORDER BY row_no), false) AS after_name
+  FROM g
+),
+docdate AS (
+  SELECT file_id, arg_min(head, row_no) AS head FROM b
+  WHERE k = 3 AND runlen >= 3 AND regexp_matches(head, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+  GROUP BY file_id
+),
+kept AS (
+  SELECT * FROM b
+  WHERE NOT ((c0 IS NULL AND runlen >= 3 AND k <= 3) OR is_name OR after_name OR is_total)
+),
+m AS (
+  SELECT kept.*, first_value(c0) OVER (PARTITION BY file_id ORDER BY row_no) AS rep_raw,
+         CASE WHEN invoice IS NOT NULL THEN lead(c0) OVER (PARTITION BY file_id ORDER BY row_no)
+         END AS addr
+  FROM kept
+),
+x AS (
+  SELECT m.file_id, m.row_no, c0 AS client_name, invoice, item,
+         {money_sql('net_sales_txt')} AS net_sales,
+         {number_sql('rate_txt', 2, 9, strip=MONEY_STRIP)} AS comm_rate,
+         {money_sql('comm_txt')} AS comm_amount,
+         substring(addr, 1, 2) AS state,
+         CASE WHEN length(addr) >= 5 THEN right(addr, 5) ELSE addr END AS zip_code,
+         replace(rep_raw, '.00', '') AS rep_code,
+         CAST(try_strptime(printf('%s-%02d-01', regexp_extract(d.head, '/([0-9]{{4}})', 1),
+                                  CAST(regexp_extract(d.head, '^([0-9]{{1,2}})', 1) AS INTEGER)),
+                           '%Y-%m-%d') AS DATE) AS revenue_date,
+         CAST(NULL AS VARCHAR) AS sales_rep
+  FROM m LEFT JOIN docdate d ON d.file_id = m.file_id
+  WHERE invoice IS NOT NULL AND item IS NOT NULL AND net_sales_txt IS NOT NULL
+    AND rate_txt IS NOT NULL AND comm_txt IS NOT NULL
+)
+{_period_sql("x.file_id, x.row_no, client_name, invoice, item, net_sales, comm_rate, comm_amount, state, zip_code, rep_code, revenue_date, sales_rep")}
+"""
+
+
+# Output columns of each layout's cleaned lines, between the key and the period.
+CLEAN_COLUMNS = {
+    "cygnus": ["invoice", "customer_name", "revenue_date", "invoice_total", "total_rep_due",
+               "rep_percent", "sales_rep"],
+    "logiquip": ["doc_num", "customer", "ship_to_zip", "stepping_stone", "revenue_date",
+                 "comm_rate", "doc_amt", "comm_amt", "sales_rep"],
+    "chemence": ["source_id", "account_number", "account_name", "zip", "revenue_date",
+                 "qty_shipped", "sales_total", "commission", "comm_pct", "sales_rep"],
+    "inspektor": ["sales_rep", "revenue_date", "customer_project", "quantity", "total",
+                  "commission_pct", "formula"],
+    "novo": ["customer_number", "invoice_number", "revenue_date", "extension",
+             "commission_percentage", "commission_amount", "sales_rep"],
+    "quickbooks": ["revenue_date", "service_line", "customer", "amount_line", "purchase_price",
+                   "quantity", "margin", "product_line", "sales_rep"],
+    "sunoptic": ["invoice_id", "customer_id", "revenue_date", "unit_price", "ship_qty",
+                 "line_amount", "commission_pct", "commission_amount", "sales_rep"],
+    "ternio": ["client_name", "revenue_date", "paid", "invoice_date", "memo", "num", "invoiced",
+               "comm_amount", "sales_rep"],
+    "summit_sheet": ["client_name", "state", "zip_code", "invoice", "comm_rate", "net_sales",
+                     "comm_amount", "revenue_date", "sales_rep"],
+    "summit_pages": ["client_name", "invoice", "item", "net_sales", "comm_rate", "comm_amount",
+                     "state", "zip_code", "rep_code", "revenue_date", "sales_rep"],
+}
+
+# Reference SQL of each layout's cleaned lines.
+CLEAN_SQL = {
+    "cygnus": CLEAN_CYGNUS_STATEMENT_SQL,
+    "logiquip": CLEAN_LOGIQUIP_STATEMENT_SQL,
+    "chemence": CLEAN_CHEMENCE_STATEMENT_SQL,
+    "inspektor": CLEAN_INSPEKTOR_STATEMENT_SQL,
+    "novo": CLEAN_NOVO_STATEMENT_SQL,
+    "quickbooks": CLEAN_QUICKBOOKS_STATEMENT_SQL,
+    "sunoptic": CLEAN_SUNOPTIC_STATEMENT_SQL,
+    "ternio": CLEAN_TERNIO_LEDGER_SQL,
+    "summit_sheet": CLEAN_SUMMIT_SHEET_STATEMENT_SQL,
+    "summit_pages": CLEAN_SUMMIT_PRINTED_REPORT_SQL,
+}
