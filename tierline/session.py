@@ -49,3 +49,18 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.sparkContext.getCheckpointDir() or path
         spark.conf.set("spark.checkpoint.dir", path)
     return path
+
+
+def materialize(df, name: str = "table"):
+    """Writes ``df`` once under the shared checkpoint folder and reads it back.
+
+    This cuts a long lineage the way a checkpoint does, but through the SQL
+    writer (one adaptive run), so the data is computed once.  The folder is
+    new for every call.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
