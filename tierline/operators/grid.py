@@ -36,15 +36,19 @@ def files_of(files: DataFrame, layouts: list[str]) -> DataFrame:
     return files.filter(F.col("layout").isin(layouts))
 
 
-def cells_by_file(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """Cell rows tagged with their file's layout, hash-partitioned by file and persisted.
-
-    Cleaning all layouts from this one frame reads and shuffles the cells
-    once: each layout filters the persisted copy, and the per-file windows
-    find it already partitioned.  Blocks lost with an executor are
-    recomputed from the lineage.
+def cells_by_file(cells: DataFrame, files: DataFrame, persist: bool = True) -> DataFrame:
+    """Cell rows tagged with their file's layout; persisted and partitioned by file.
+
+    Cleaning all layouts from one persisted copy reads and shuffles the cells
+    once: each layout filters the copy, and the per-file windows find it
+    already partitioned.  Blocks lost with an executor are recomputed from
+    the lineage.  The caller releases the copy (``unpersist``) when done;
+    with ``persist=False`` the cells are only tagged, and each layout reads
+    its own share.
     """
     tagged = cells.join(files.select("file_id", "layout"), "file_id")
+    if not persist:
+        return tagged
     return tagged.repartition("file_id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
