@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings tuned for large fact tables: adaptive execution re-plans joins at
 # run time (small shuffled sides become broadcasts, skewed partitions are
@@ -37,30 +39,63 @@ def build_session(master: str = "local[*]", app_name: str = "tierline",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in local runs, a fresh local folder is
-    created and registered, so that later calls agree.
+    A local session that names none gets a fresh local folder, registered so
+    that later calls agree.  On a cluster a local folder would scatter the
+    data over the executors' own disks, so there the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="tierline-")
-        spark.sparkContext.setCheckpointDir(path)
-        path = spark.sparkContext.getCheckpointDir() or path
-        spark.conf.set("spark.checkpoint.dir", path)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    master = spark.sparkContext.master
+    if not (master == "local" or master.startswith("local[")):
+        raise RuntimeError(
+            f"spark.checkpoint.dir is not set; on {master} it must name a folder that all nodes share")
+    path = tempfile.mkdtemp(prefix="tierline-")
+    spark.sparkContext.setCheckpointDir(path)
+    path = spark.sparkContext.getCheckpointDir() or path
+    spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 
-def materialize(df, name: str = "table"):
-    """Writes ``df`` once under the shared checkpoint folder and reads it back.
+class Scratch:
+    """A job's own new folder under the shared checkpoint folder.
 
-    This cuts a long lineage the way a checkpoint does, but through the SQL
-    writer (one adaptive run), so the data is computed once.  The folder is
-    new for every call.
+    ``keep`` writes a table there once and reads it back.  This cuts a long
+    lineage the way a checkpoint does, but through the SQL writer (one
+    adaptive run), and survives lost executors.  ``drop`` deletes one kept
+    table, ``close`` the whole folder; what a returned DataFrame still reads
+    goes when the Python process ends.
     """
-    import uuid
 
-    spark = df.sparkSession
-    path = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        self._count = 0
+        atexit.register(self.close)
+
+    def keep(self, df: DataFrame, name: str = "table") -> DataFrame:
+        path = f"{self.root}/{name}-{self._count}"
+        self._count += 1
+        df.write.mode("errorifexists").parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
+        out._scratch_path = path
+        return out
+
+    def drop(self, df: DataFrame) -> None:
+        self._delete(df._scratch_path)
+
+    def close(self) -> None:
+        atexit.unregister(self.close)
+        self._delete(self.root)
+
+    def _delete(self, path: str) -> None:
+        context = self.spark.sparkContext
+        if context._jsc is None:  # the session has stopped and can't delete any more
+            return
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back."""
+    return Scratch(df.sparkSession, name).keep(df)
