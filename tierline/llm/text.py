@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,22 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")
 
 
-def pack(docs: DataFrame, **extra: Column) -> DataFrame:
-    """Every column of ``docs`` in one struct named ``row``, beside new columns.
+def pack(docs: DataFrame, keep: list[str] | None = None, **extra: Column) -> DataFrame:
+    """The ``keep`` columns of ``docs`` (default: all) in one struct named ``row``, beside new columns.
 
-    New columns then can't clash with names the input already has; ``unpack``
-    gives the original columns back.
+    New columns then can't clash with names the input already has, and
+    ``select("row.*")`` gives the original columns back.
     """
-    return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"),
                        *[c.alias(name) for name, c in extra.items()])
 
 
-def unpack(packed: DataFrame) -> DataFrame:
-    return packed.select("row.*")
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def read_bytes(path: str) -> bytes:
+    """A small file that the driver reads and hands to the executors."""
+    with open(path, "rb") as file:
+        return file.read()
