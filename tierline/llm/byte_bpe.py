@@ -33,7 +33,7 @@ CUT = re.compile(r" (?=\S)")
 NONE = 1 << 40
 LONGEST_ROW = 64
 # Encoded words that a worker remembers, and characters it takes up at a time.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 BLOCK_CHARS = 1 << 20
 
 
@@ -56,7 +56,9 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.blank = max(ranks.values()) + 1
         self.pairs = {(ranks[t[:k]], ranks[t[k:]]): rank for t, rank in ranks.items()
@@ -65,6 +67,7 @@ class ByteBpe:
         order = np.argsort(keys)
         self._keys = np.r_[keys[order], np.iinfo(np.int64).max]
         self._ranks = np.r_[np.array(list(self.pairs.values()), np.int64)[order], NONE]
+        self._first = self._rank(self.bytes[:, None], self.bytes).ravel()
         self._pieces = regex.compile(SPLIT_PATTERN)
         self._known: dict[str | tuple[str], bytes] = {}
 
@@ -112,12 +115,15 @@ class ByteBpe:
         lengths = np.fromiter(map(len, pieces), np.int64, rows)
         ids = np.full((rows, size + 1), self.blank, np.int64)
         inside = np.arange(size + 1) < lengths[:, None]
-        ids[inside] = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+        codes = np.zeros((rows, size + 1), np.int64)
+        codes[inside] = np.frombuffer(b"".join(pieces), np.uint8)
+        ids[inside] = self.bytes[codes[inside]]
         after = np.where(inside, np.arange(1, size + 2), size)
         after[np.arange(rows), lengths - 1] = size
         before = np.tile(np.r_[size, np.arange(size)], (rows, 1))
         tree = np.full((rows, 2 * size), NONE * size, np.int64)
-        tree[:, size:] = self._rank(ids[:, :-1], ids[:, 1:]) * size + np.arange(size)
+        pairs = np.where(inside[:, 1:], self._first[codes[:, :-1] * 256 + codes[:, 1:]], NONE)
+        tree[:, size:] = pairs * size + np.arange(size)
         for node in range(size - 1, 0, -1):
             tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
         ids, after, before, tree = (x.ravel() for x in (ids, after, before, tree))
@@ -148,35 +154,53 @@ class ByteBpe:
         ends = np.cumsum(kept.sum(axis=1)) * 4
         return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def merge(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
-        """Packed ids of each distinct piece."""
-        found, sized = {}, {}
-        for piece in set(pieces):
-            if len(piece) > LONGEST_ROW:
-                found[piece] = self.merge_long(piece).tobytes()
-            else:
-                sized.setdefault(max(2, 1 << (len(piece) - 1).bit_length()), []).append(piece)
-        for size, group in sized.items():
-            found.update(zip(group, self.merge_rows(group, size)))
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids of each piece."""
+        sized: dict[int, list[int]] = {}
+        for k, n in enumerate(map(len, pieces)):
+            sized.setdefault(0 if n > LONGEST_ROW else max(2, 1 << (n - 1).bit_length()), []).append(k)
+        found = [b""] * len(pieces)
+        for size, places in sized.items():
+            group = [pieces[k] for k in places]
+            merged = self.merge_rows(group, size) if size else [self.merge_long(p).tobytes() for p in group]
+            for k, ids in zip(places, merged):
+                found[k] = ids
         return found
 
+    def _learn(self, words: set[str | tuple[str]]) -> None:
+        """Remember the packed ids of new words.
+
+        A word's key leaves out the space before it; the key of what has no
+        space before it is a tuple.  Pieces are remembered by the same keys.
+        """
+        split, pieces = {}, {}
+        for word in words:
+            text = word[0] if isinstance(word, tuple) else " " + word
+            found = [text] if text[1:].isalpha() and text[0] == " " else self._pieces.findall(text)
+            if len(found) == 1:
+                pieces[word] = found[0].encode()
+            else:
+                split[word] = keys = [p[1:] if p[0] == " " and len(p) > 1 else (p,) for p in found]
+                pieces.update((k, p.encode()) for k, p in zip(keys, found)
+                              if k not in self._known and k not in pieces)
+        self._known.update(zip(pieces, self.merge(list(pieces.values()))))
+        for word, keys in split.items():
+            self._known[word] = b"".join(map(self._known.__getitem__, keys))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Packed ids of each text."""
-        # A text's first word has no space before it, so its key is a tuple.
         split = [CUT.split(t) for t in texts]
-        split = [[(words[0],), *words[1:]] for words in split]
-        new = set().union(*split) - self._known.keys() if split else set()
+        for words in split:
+            words[0] = (words[0],)
+        new = set().union(*split) - self._known.keys()
         if len(self._known) + len(new) > REMEMBERED:
             self._known = {}
             new = set().union(*split)
-        pieces = {word: [p.encode() for p in self._pieces.findall(word[0] if isinstance(word, tuple) else " " + word)]
-                  for word in new}
-        ids = self.merge(p for found in pieces.values() for p in found)
-        self._known.update((word, b"".join(map(ids.__getitem__, found))) for word, found in pieces.items())
+        self._learn(new)
         return (b"".join(map(self._known.__getitem__, words)) for words in split)
 
     def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed ids stand for; an id without a token is a KeyError."""
+        """The bytes that packed ids stand for; an id beyond the last rank is an IndexError."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
