@@ -14,17 +14,20 @@ no shuffle.  The estimation works on counts of vote patterns, at most
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import log
+from math import exp, log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.text import pack, words
+from tierline.llm.text import GAPS, pack, words
 from tierline.session import Scratch
 
 MIN_WORDS = 50
 KEEP_FROM = 0.5
-MAX_STEPS = 30
+MAX_STEPS = 100
+# The commonest function words of English, German, French and Spanish.
+FUNCTION_WORDS = ("a and for in is of that the to with das den der die ist mit und von zu de des en est et la le les "
+                  "que un una une con del el los por se y").split()
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -33,12 +36,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     n_words, word_chars (code points in words), n_symbols, n_lines (lines with a
     word), n_dup_lines (those equal to an earlier line), n_repeat_words (words in
     three-word windows found twice or more, the first included), n_distinct
-    (different words), n_capitals (runs of two or more capitals) and n_stops
-    (ends of sentences).  A null text measures like an empty one.
+    (different words), n_function (common function words) and n_capitals (runs of two or more capitals).  A null text measures like an empty one.
     """
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     split = pack(docs, _words=words(value), _text=value, _lines=F.filter(
-        F.split(value, "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\r\x0b\x0c"))) > 0))
+        F.split(value, "\n"), lambda line: F.length(F.btrim(line, F.lit(" " + GAPS))) > 0))
     # Windows are compared by a 64-bit hash of their three words.
     hashed = split.withColumn("_hashes", F.when(F.size("_words") < 3, F.array().cast("array<bigint>")).otherwise(
         F.transform(F.sequence(F.lit(0), F.greatest(F.size("_words") - 3, F.lit(0))),
@@ -52,8 +54,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         | F.coalesce(F.get("_sorted", k + 1)["h"] == x["h"], F.lit(False))), lambda x: x["k"])))
     covered = F.aggregate(F.transform("_starts", lambda x, k: F.least(
         F.coalesce(F.get("_starts", k + 1) - x, F.lit(3)), F.lit(3))), F.lit(0), lambda a, b: a + b)
-    return again.select(
-        "row",
+    measures = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -61,9 +62,12 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         F.size(F.array_distinct("_words")).cast("long").alias("n_distinct"),
+        F.size(F.filter("_words", lambda word: word.isin(FUNCTION_WORDS))).cast("long").alias("n_function"),
         F.regexp_count("_text", F.lit(r"\p{Lu}{2,}")).cast("long").alias("n_capitals"),
-        F.regexp_count("_text", F.lit(r"[.?!](?=\s|$)")).cast("long").alias("n_stops"),
     )
+    # Filters on a measure stay above the explode; further down Spark would put the
+    # whole way to the words in place of every mention of them.
+    return again.select("row", F.explode(F.array(measures)).alias("m")).select("row", "m.*")
 
 
 def base_failed() -> Column:
@@ -80,70 +84,71 @@ def votes() -> dict[str, Column]:
     n = F.col("n_words")
     return {
         "symbols": _vote(200 * F.col("n_symbols") <= F.col("word_chars"), 20 * F.col("n_symbols") > F.col("word_chars")),
+        "function_words": _vote(12 * F.col("n_function") >= n, 50 * F.col("n_function") < n),
         "word_length": _vote(F.col("word_chars").between(3 * n, 9 * n), ~F.col("word_chars").between(2 * n, 14 * n)),
         "capitals": _vote(50 * F.col("n_capitals") <= n, 5 * F.col("n_capitals") > n),
-        "repeats": _vote(10 * F.col("n_repeat_words") <= n, 10 * F.col("n_repeat_words") > 3 * n),
-        "lines": _vote(F.col("n_dup_lines") == 0, 5 * F.col("n_dup_lines") > F.col("n_lines")),
-        "sentences": _vote(F.col("n_stops").between(n / 50, n / 3), 200 * F.col("n_stops") < n),
-        "variety": _vote(3 * F.col("n_distinct") >= n, (8 * F.col("n_distinct") < n) & (n < 2000)),
+        # One rule for all kinds of repetition: rules are weighed as if they voted independently.
+        "repetition": _vote(
+            (10 * F.col("n_repeat_words") <= n) & (10 * F.col("n_dup_lines") <= F.col("n_lines")),
+            (10 * F.col("n_repeat_words") > 3 * n) | (8 * F.col("n_distinct") < n) & (n < 2000)),
     }
 
 
 @dataclass(frozen=True)
 class Reliability:
-    """Share of good texts, and per rule how often it votes 1 and -1 on good and on bad texts."""
+    """Share of good texts, and per rule how often it votes -1, 0 and 1 on good and on bad texts."""
     good: float
-    on_good: dict[str, tuple[float, float]]
-    on_bad: dict[str, tuple[float, float]]
+    on_good: dict[str, tuple[float, ...]]
+    on_bad: dict[str, tuple[float, ...]]
+
+    def evidence(self, rule: str) -> list[float]:
+        """What each vote of a rule, -1, 0 or 1, adds to the log odds of a good text."""
+        return [log(a / b) for a, b in zip(self.on_good[rule], self.on_bad[rule])]
 
     def posterior(self) -> Column:
         """Probability that a text with these votes is good."""
         odds = F.lit(log(self.good / (1 - self.good)))
-        for rule, (up, down) in self.on_good.items():
-            up_bad, down_bad = self.on_bad[rule]
-            odds = odds + (F.when(F.col(rule) == 1, log(up / up_bad)).when(F.col(rule) == -1, log(down / down_bad))
-                           .otherwise(log((1 - up - down) / (1 - up_bad - down_bad))))
+        for rule in self.on_good:
+            odds = odds + F.get(F.array(*map(F.lit, self.evidence(rule))), F.col(rule) + 1)
         return 1 / (1 + F.exp(-odds))
 
 
-def estimate(voted: DataFrame, scratch: Scratch) -> Reliability:
+def estimate(voted: DataFrame) -> Reliability:
     """Expectation-maximisation over the vote patterns of all texts.
 
-    It starts from rules that are right four times in five.  Shares are
-    smoothed by one text each, so an empty table gives that start back
-    unchanged in effect and no share is 0 or 1.
+    Only the number of texts with each pattern reaches the driver, at most
+    3 ** rules rows.  It starts from rules that are mostly right.  That start also
+    counts as much as a twentieth of the texts in every step, so that good stays
+    good when few texts are bad, no share is 0 or 1, and an empty table gives the
+    start back.
     """
     rules = list(votes())
-    patterns = scratch.keep(voted.groupBy(*rules).agg(F.count("*").alias("n")).coalesce(1), "patterns")
-    model = Reliability(0.8, dict.fromkeys(rules, (0.7, 0.1)), dict.fromkeys(rules, (0.1, 0.4)))
+    start = Reliability(0.9, dict.fromkeys(rules, (0.05, 0.1, 0.85)), dict.fromkeys(rules, (0.5, 0.2, 0.3)))
+    counts = {tuple(r[:-1]): r[-1] for r in voted.groupBy(*rules).count().collect()}
+    total = sum(counts.values())
+    weight = 1 + total / 20
+    model = start
     for _ in range(MAX_STEPS):
-        weighed = patterns.withColumn("good", F.col("n") * model.posterior())
-        sums = weighed.agg(F.sum("n").alias("n"), F.sum("good").alias("good"), *[
-            F.sum(F.when(F.col(r) == v, F.col(c))).alias(f"{r}{v}{c}")
-            for r in rules for v in (1, -1) for c in ("n", "good")]).first().asDict()
-        sums = {k: float(v or 0) for k, v in sums.items()}
-        n, good = sums["n"], sums["good"]
-
-        def shares(count, total):
-            return {r: tuple((count(r, v) + 1) / (total + 3) for v in (1, -1)) for r in rules}
-        after = Reliability(
-            (good + 4) / (n + 5),
-            shares(lambda r, v: sums[f"{r}{v}good"], good),
-            shares(lambda r, v: max(0.0, sums[f"{r}{v}n"] - sums[f"{r}{v}good"]), max(0.0, n - good)))
-        moved = abs(after.good - model.good)
-        model = after
-        if moved < 1e-5:
-            break
+        evidence = [model.evidence(r) for r in rules]
+        prior = log(model.good / (1 - model.good))
+        good = {p: n / (1 + exp(-prior - sum(e[v + 1] for e, v in zip(evidence, p)))) for p, n in counts.items()}
+        bad = {p: n - good[p] for p, n in counts.items()}
+
+        def shares(first: dict, texts: dict) -> dict[str, tuple[float, ...]]:
+            return {r: tuple((sum(n for p, n in texts.items() if p[k] == v) + weight * first[r][v + 1])
+                             / (sum(texts.values()) + weight) for v in (-1, 0, 1)) for k, r in enumerate(rules)}
+        model = Reliability((sum(good.values()) + weight * start.good) / (total + weight),
+                            shares(start.on_good, good), shares(start.on_bad, bad))
     return model
 
 
-def judge(measured: DataFrame, scratch: Scratch) -> DataFrame:
+def judge(measured: DataFrame) -> DataFrame:
     """``measured`` with base_failed, good_probability and kept.
 
     Reliability is estimated on the texts that pass the base check.
     """
     voted = measured.withColumn("base_failed", base_failed())
-    model = estimate(voted.where(~F.col("base_failed")).select(*[v.alias(k) for k, v in votes().items()]), scratch)
+    model = estimate(voted.where(~F.col("base_failed")).select(*[v.alias(k) for k, v in votes().items()]))
     return (voted.select("*", *[v.alias(k) for k, v in votes().items()])
             .withColumn("good_probability", model.posterior())
             .withColumn("kept", ~F.col("base_failed") & (F.col("good_probability") >= KEEP_FROM)))
@@ -154,8 +159,7 @@ def keep_good_texts(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Null and empty texts fail the base check.  Repeated rows are judged alike.
     """
-    scratch = Scratch(docs.sparkSession, "quality-rules")
-    return judge(measure(docs, text), scratch).where("kept").select("row.*")
+    return judge(measure(docs, text)).where("kept").select("row.*")
 
 
 def quality_by_rules(spark: SparkSession, base: str) -> DataFrame:
@@ -164,6 +168,6 @@ def quality_by_rules(spark: SparkSession, base: str) -> DataFrame:
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     measured = measure(docs)
     measured = scratch.keep(measured.withColumn("row", F.struct("row.doc_id")), "measured")
-    return judge(measured, scratch).select(
+    return judge(measured).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept", "good_probability")

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words are what lies between runs of the six ASCII white-space characters.
-WORD_GAP = r"[\x20\x09-\x0D]+"
+GAPS = "\t\n\x0b\x0c\r"
 
 
 def words(text: Column) -> Column:
-    """The words of a text, in order; none for a null text."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")
+    """The words of a text, in order: what lies between ASCII white space; none for a null text."""
+    # Replacing and splitting at one character is much faster than splitting by a pattern.
+    spaced = reduce(lambda value, gap: F.replace(value, F.lit(gap), F.lit(" ")), GAPS, F.coalesce(text, F.lit("")))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def pack(docs: DataFrame, keep: list[str] | None = None, **extra: Column) -> DataFrame:
