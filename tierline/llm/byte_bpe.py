@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.text import pack, read_bytes, tokenizer_path
+from tierline.llm.text import blocks, pack, read_bytes, tokenizer_path
 
 # Each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,9 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CUT = re.compile(r" (?=\S)")
 NONE = 1 << 40
 LONGEST_ROW = 64
-# Encoded words that a worker remembers, and characters it takes up at a time.
+# Encoded words that a worker remembers.
 REMEMBERED = 600_000
-BLOCK_CHARS = 1 << 20
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -209,18 +208,6 @@ def _coder(content: bytes) -> ByteBpe:
     return ByteBpe(read_ranks(content))
 
 
-def blocks(texts: Iterable[str], chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
-    """The texts in lists of about ``chars`` characters; one long text is a list of its own."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text)
-        size += len(text)
-        if size >= chars:
-            yield held
-            held, size = [], 0
-    yield held
-
-
 def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``row`` (the ``keep`` columns of ``docs``, default all) and ``ids``, the packed ids of the text.
 

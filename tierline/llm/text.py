@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,3 +38,15 @@ def read_bytes(path: str) -> bytes:
     """A small file that the driver reads and hands to the executors."""
     with open(path, "rb") as file:
         return file.read()
+
+
+def blocks(texts: Iterable[str], chars: int = 1 << 20) -> Iterator[list[str]]:
+    """The texts in lists of about ``chars`` characters; one long text is a list of its own."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= chars:
+            yield held
+            held, size = [], 0
+    yield held

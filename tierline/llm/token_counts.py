@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tierline.llm.byte_bpe import CUT, blocks
-from tierline.llm.text import pack, read_bytes, tokenizer_path
+from tierline.llm.byte_bpe import CUT
+from tierline.llm.text import blocks, pack, read_bytes, tokenizer_path
 
 # Words in the shared table, words each task reports for it, and words a worker remembers.
 SHARED_WORDS = 50_000
