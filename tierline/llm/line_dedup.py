@@ -127,7 +127,7 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     scratch = Scratch(docs.sparkSession, "line-dedup")
     gone = scratch.keep(repeated_lines(docs, id, text, scratch), "gone")
     rows = (pack(docs, keep or [c for c in docs.columns if c != text], _id=F.col(f"`{id}`"), _text=F.col(f"`{text}`"))
-            .join(gone, F.col("_id") == F.col("id"), "left").select("row", "_text", "gone"))
+            .join(gone.hint("shuffle_hash"), F.col("_id") == F.col("id"), "left").select("row", "_text", "gone"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -219,7 +219,7 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
     found = near_duplicates(docs, id, text, shingle, max_diff)
     later = found.where(F.col(id) > F.col("component_id")).select(F.col(id).alias("_later")).distinct()
     packed = pack(docs, _id=F.col(f"`{id}`"))
-    return packed.join(later, packed["_id"] == later["_later"], "left_anti").select("row.*")
+    return packed.join(later.hint("shuffle_hash"), F.col("_id") == F.col("_later"), "left_anti").select("row.*")
 
 
 def simhash_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from tierline.llm.text import pack, words
+from tierline.llm.text import blocks, pack
 from tierline.session import Scratch
 
 WINDOW = 20
@@ -80,46 +81,69 @@ class Windows:
         return np.flatnonzero((rolling(np.minimum, marked, self.window - self.half + 1) == self.lowest) & self.whole)
 
 
-def _read(batch: pa.RecordBatch, window: int) -> Windows:
-    lists = batch.column("hashes")
-    ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
-    return Windows(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), ends, window)
+def _windows(texts: list[bytes], window: int) -> Windows:
+    split = [t.split() for t in texts]
+    counts = np.fromiter(map(len, split), np.int64, len(split))
+    hashes = np.fromiter((xxh3_64_intdigest(w) for words in split for w in words), np.uint64, counts.sum())
+    return Windows(hashes, np.cumsum(counts), window)
 
 
-def _rows(batch: pa.RecordBatch, found: Windows, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+def _rows(ids: pa.Array, found: Windows, at: np.ndarray, hashes: np.ndarray) -> list[pa.Array]:
     owner = found.owner[at]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(hashes[at].view(np.int64)), batch.column("id").take(pa.array(owner)),
-         pa.array((at - found.starts[owner]).astype(np.int32))], ["hash", "id", "at"])
+    return [pa.array(hashes[at].view(np.int64)), ids.take(pa.array(owner)),
+            pa.array((at - found.starts[owner]).astype(np.int32))]
 
 
 def repeated_windows(docs: DataFrame, id: str, text: str, window: int, scratch: Scratch) -> DataFrame:
     """(id, starts): where in each text windows start that also start earlier in the corpus."""
-    schema = "hash bigint, id bigint, at int"
-    hashed = docs.where(F.col(f"`{id}`").isNotNull()).select(
-        F.col(f"`{id}`").alias("id"), F.transform(words(F.col(f"`{text}`")), lambda w: F.xxhash64(w)).alias("hashes"))
+    texts = docs.where(F.col(f"`{id}`").isNotNull() & F.col(f"`{text}`").isNotNull()).select(
+        F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").cast("binary").alias("text"))
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _read(batch, window)
-            yield _rows(batch, found, found.anchors(), found.halves)
+            first = 0
+            for block in blocks(t.as_py() for t in batch.column("text")):
+                found = _windows(block, window)
+                yield pa.RecordBatch.from_arrays(
+                    _rows(batch.column("id").slice(first, len(block)), found, found.anchors(), found.halves),
+                    ["hash", "id", "at"])
+                first += len(block)
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _read(batch, window)
-            places = batch.column("places")
-            counts = places.value_lengths().to_numpy(zero_copy_only=False)
-            at = places.flatten().to_numpy(zero_copy_only=False) + np.repeat(found.starts, counts)
-            yield _rows(batch, found, found.around(at), window_hashes(found.hashes, window))
-
-    halves = scratch.keep(hashed.mapInArrow(anchors, schema), "halves")
-    again = halves.groupBy("hash").count().where("count > 1").select("hash")
-    places = halves.join(again, "hash").groupBy("id").agg(F.collect_set("at").alias("places"))
-    windows = scratch.keep(hashed.join(places, "id").mapInArrow(full, schema), "windows")
-    first = (windows.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
+            first = 0
+            for block in blocks(t.as_py() for t in batch.column("text")):
+                found = _windows(block, window)
+                places = batch.column("places").slice(first, len(block))
+                repeated = places.flatten().to_numpy(zero_copy_only=False) + np.repeat(
+                    found.starts, places.value_lengths().to_numpy(zero_copy_only=False))
+                at, hashes = found.around(repeated), window_hashes(found.hashes, window)
+                # The first of equal windows in one text is compared with other texts; the rest repeat it.
+                order = np.lexsort((hashes[at], found.owner[at]))
+                same = (hashes[at[order[1:]]] == hashes[at[order[:-1]]]) & (
+                    found.owner[at[order[1:]]] == found.owner[at[order[:-1]]])
+                again = np.zeros(len(at), bool)
+                again[order[1:]] = same
+                yield pa.RecordBatch.from_arrays(
+                    [*_rows(batch.column("id").slice(first, len(block)), found, at, hashes), pa.array(again)],
+                    ["hash", "id", "at", "again"])
+                first += len(block)
+
+    parts = scratch.keep(texts.mapInArrow(halves, "hash bigint, id bigint, at int"), "halves")
+    twice = parts.groupBy("hash").count().where("count > 1").select("hash")
+    places = scratch.keep(parts.join(twice.hint("shuffle_hash"), "hash").groupBy("id")
+                          .agg(F.collect_set("at").alias("places")), "places")
+    scratch.drop(parts)
+    windows = scratch.keep(texts.join(places.hint("shuffle_hash"), "id").mapInArrow(full, "hash bigint, id bigint, at int, again boolean"),
+                           "windows")
+    scratch.drop(places)
+    first = (windows.where("not again").groupBy("hash").agg(F.min("id").alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("hash", "first"))
-    return (windows.join(first, "hash").where(F.struct("id", "at") > F.col("first"))
-            .groupBy("id").agg(F.collect_set("at").alias("starts")))
+    later = windows.where("not again").join(first.hint("shuffle_hash"), "hash").where("id > first")
+    starts = scratch.keep(windows.where("again").select("id", "at").unionByName(later.select("id", "at"))
+                          .groupBy("id").agg(F.collect_set("at").alias("starts")), "starts")
+    scratch.drop(windows)
+    return starts
 
 
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", window: int = WINDOW,
@@ -135,7 +159,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     scratch = Scratch(docs.sparkSession, "substring-dedup")
     starts = repeated_windows(docs, id, text, window, scratch)
     rows = (pack(docs, keep, _id=F.col(f"`{id}`"), _text=F.col(f"`{text}`").cast("binary"))
-            .join(starts, F.col("_id") == F.col("id"), "left").select("row", "_text", "starts"))
+            .join(starts.hint("shuffle_hash"), F.col("_id") == F.col("id"), "left").select("row", "_text", "starts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
