@@ -77,6 +77,9 @@ class Scratch:
         path = f"{self.root}/{name}-{self._count}"
         self._count += 1
         df.write.mode("errorifexists").parquet(path)
+        # Spark deletes the shuffle files of finished jobs only when the driver's JVM collects
+        # its garbage, which may be long after the next large job has filled the disks.
+        self.spark.sparkContext._jvm.System.gc()
         out = self.spark.read.schema(df.schema).parquet(path)
         out._scratch_path = path
         return out
