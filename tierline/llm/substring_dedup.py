@@ -25,6 +25,8 @@ from tierline.session import Scratch
 
 WINDOW = 20
 BASE = 0x9E3779B97F4A7C15
+# Hashes hardly repeat, so a dictionary of them is wasted effort.
+PLAIN = {"parquet.enable.dictionary": "false"}
 HIGHEST = np.uint64(2 ** 64 - 1)
 
 
@@ -129,19 +131,19 @@ def repeated_windows(docs: DataFrame, id: str, text: str, window: int, scratch:
                     ["hash", "id", "at", "again"])
                 first += len(block)
 
-    parts = scratch.keep(texts.mapInArrow(halves, "hash bigint, id bigint, at int"), "halves")
+    parts = scratch.keep(texts.mapInArrow(halves, "hash bigint, id bigint, at int"), "halves", **PLAIN)
     twice = parts.groupBy("hash").count().where("count > 1").select("hash")
     places = scratch.keep(parts.join(twice.hint("shuffle_hash"), "hash").groupBy("id")
-                          .agg(F.collect_set("at").alias("places")), "places")
+                          .agg(F.collect_list("at").alias("places")), "places")
     scratch.drop(parts)
     windows = scratch.keep(texts.join(places.hint("shuffle_hash"), "id").mapInArrow(full, "hash bigint, id bigint, at int, again boolean"),
-                           "windows")
+                           "windows", **PLAIN)
     scratch.drop(places)
     first = (windows.where("not again").groupBy("hash").agg(F.min("id").alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("hash", "first"))
     later = windows.where("not again").join(first.hint("shuffle_hash"), "hash").where("id > first")
     starts = scratch.keep(windows.where("again").select("id", "at").unionByName(later.select("id", "at"))
-                          .groupBy("id").agg(F.collect_set("at").alias("starts")), "starts")
+                          .groupBy("id").agg(F.collect_list("at").alias("starts")), "starts")
     scratch.drop(windows)
     return starts
 
