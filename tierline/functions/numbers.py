@@ -21,7 +21,7 @@ _MONEY_JUNK = r"(?U)[$,\s]"
 def _round_decimal(text: Column, scale: int, precision: int = 15) -> Column:
     """Exact decimal from plain-number text, rounded half-up to ``scale`` places."""
     exact = text.try_cast("decimal(38,12)")
-    return F.round(exact, scale).cast(f"decimal({precision},{scale})")
+    return F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
 
 
 def parse_number(c: Column | str, scale: int = 2, precision: int = 15,
@@ -54,7 +54,7 @@ def parse_percent(c: Column | str, divide: bool, decimal_comma: bool = False,
     exact = F.when(t.rlike(PLAIN_NUMBER), t.try_cast("decimal(38,12)"))
     if divide:
         exact = exact / F.lit(100)
-    return F.round(exact, scale).cast(f"decimal({precision},{scale})")
+    return F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
 
 
 def parse_percent_auto(c: Column | str, scale: int = 4, precision: int = 9) -> Column:
@@ -66,9 +66,11 @@ def parse_percent_auto(c: Column | str, scale: int = 4, precision: int = 9) -> C
     """
     raw = F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
     has_pct = raw.contains("%")
-    body = F.regexp_replace(F.regexp_replace(raw, r"(?U)[%\s]", ""), ",", ".")
+    bare = F.regexp_replace(raw, r"(?U)[%\s]", "")
+    body = F.when(has_pct, F.regexp_replace(bare, ",", ".")).otherwise(bare)
     num = F.when(body.rlike(PLAIN_NUMBER), body.try_cast("decimal(38,12)"))
     frac = (F.when(has_pct, num / F.lit(100))
             .when(num < 1, num)
             .otherwise(num / F.lit(100)))
-    return F.coalesce(F.round(frac, scale), F.lit(0)).cast(f"decimal({precision},{scale})")
+    return F.coalesce(F.round(frac, scale).try_cast(f"decimal({precision},{scale})"),
+                      F.lit(0).cast(f"decimal({precision},{scale})"))

@@ -39,7 +39,7 @@ def is_blank(c: Column | str, nan_is_blank: bool = False) -> Column:
     t = trim_ws(c)
     cond = _col(c).isNull() | (t == "")
     if nan_is_blank:
-        cond = cond | (F.lower(t) == "nan")
+        cond = cond | (t == "nan")
     return cond
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.text import trim_ws
-from tierline.operators.joins import BROADCAST_ROW_LIMIT, first_by_rank, sized_broadcast
+from tierline.operators.joins import first_by_rank, row_limit, sized_broadcast
 
 
 def _rules(territories: DataFrame, source: str | None, field: str | None,
@@ -85,7 +85,7 @@ def assign_rep_by_date(lines: DataFrame, territories: DataFrame, key: Column | s
     tl = sized_broadcast(rep_timeline(territories, source, field, trim_key)
                          .select("lookup_key", "seg_from", "seg_until",
                                  F.col("sales_rep").alias("_rep")),
-                         max_rows=BROADCAST_ROW_LIMIT // 2, bound=territories)
+                         max_rows=row_limit(territories) // 2, bound=territories)
     k = F.col(key) if isinstance(key, str) else key
     cols = [c for c in lines.columns if c != out]
     d = F.col(date)

@@ -95,13 +95,6 @@ def valid_headers(headers: DataFrame) -> DataFrame:
     return headers.filter(F.size("missing") == 0)
 
 
-def drop_copies(rows: DataFrame) -> DataFrame:
-    """Keeps one of several copies of the same sheet row (same file and row number)."""
-    marked = rows.withColumn("_prev_row", F.lag("row_no").over(file_order()))
-    return (marked.filter(F.col("_prev_row").isNull() | (F.col("_prev_row") != F.col("row_no")))
-            .drop("_prev_row"))
-
-
 def body_rows(cells: DataFrame, headers: DataFrame, names: dict[str, str]) -> DataFrame:
     """Rows below each file's header with named cells.
 
@@ -111,7 +104,7 @@ def body_rows(cells: DataFrame, headers: DataFrame, names: dict[str, str]) -> Da
     """
     pos = {alias: F.array_position("header", text).cast("int") for alias, text in names.items()}
     h = headers.select("file_id", "header_row", *[p.alias(f"_p_{a}") for a, p in pos.items()])
-    j = drop_copies(cells.join(h, "file_id").filter(F.col("row_no") > F.col("header_row")))
+    j = cells.join(h, "file_id").filter(F.col("row_no") > F.col("header_row"))
     named = {a: blank_to_null(F.when(F.col(f"_p_{a}") > 0,
                                      F.try_element_at("cells", F.col(f"_p_{a}"))))
              for a in names}
@@ -121,8 +114,7 @@ def body_rows(cells: DataFrame, headers: DataFrame, names: dict[str, str]) -> Da
 def positional_rows(cells: DataFrame, files: DataFrame, first_row: int,
                     names: list[str], nan_is_blank: bool = True) -> DataFrame:
     """Rows from ``first_row`` on, cells named by position (1-based), blanks as null."""
-    j = drop_copies(cells.join(files.select("file_id"), "file_id", "left_semi").filter(
-        F.col("row_no") >= first_row))
+    j = cells.join(files.select("file_id"), "file_id", "left_semi").filter(F.col("row_no") >= first_row)
     named = [blank_to_null(F.try_element_at("cells", F.lit(i + 1)), nan_is_blank).alias(n)
              for i, n in enumerate(names)]
     return j.select("file_id", "row_no", "cells", *named)
@@ -175,7 +167,7 @@ def pair_ledger_rows(rows: DataFrame) -> DataFrame:
     d = d.withColumns({
         "_h": is_h,
         "_a1": is_p & (F.col("_i") > 1) & (F.col("_i") < F.col("_n")),
-        "_t1": F.lead("ttype", 1).over(w),
+        "_t1": F.when(F.lead("client", 1).over(w).isNull(), F.lead("ttype", 1).over(w)),
         "_t2": F.lead("ttype", 2).over(w),
     })
     d = d.withColumn("_a2", F.col("_h") & (F.col("_i") + 2 <= F.col("_n"))

@@ -14,8 +14,17 @@ import weakref
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reduced dimension broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Most bytes of a table broadcast to every executor, by its row count and types.
+BROADCAST_BYTES = 100_000_000
+# Bytes that one text value is taken to have.
+TEXT_BYTES = 40
+
+
+def row_limit(df: DataFrame) -> int:
+    """How many rows of this shape fit into ``BROADCAST_BYTES``."""
+    wide = {"string": TEXT_BYTES, "decimal": 16, "struct": 2 * TEXT_BYTES, "array": 4 * TEXT_BYTES, "map": 4 * TEXT_BYTES}
+    return BROADCAST_BYTES // sum(8 + wide.get(f.dataType.typeName(), 8) for f in df.schema.fields)
+
 
 # Row counts of dimension frames already counted, by frame identity.
 _COUNTED: dict[int, tuple[weakref.ref, int]] = {}
@@ -30,36 +39,20 @@ def _rows(df: DataFrame, max_rows: int) -> int:
     return n
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+def sized_broadcast(df: DataFrame, max_rows: int | None = None,
                     bound: DataFrame | None = None) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+    """``df`` with a broadcast hint when its rows fit into ``BROADCAST_BYTES``.
 
     ``bound`` is a table ``df`` was reduced from (a filter or a per-key
     reduction never adds rows); counting it instead lets several lookups on
-    one dimension share one count.  The count is an extra job, so use this
-    only on dimension tables, not on anything derived from the fact table.
+    one dimension share one count.  The count is an extra job.  Nothing is
+    cached, so the join always reads the tables as they are then.
     """
+    max_rows = row_limit(df) if max_rows is None else max_rows
     n = _rows(bound if bound is not None else df, max_rows)
     return F.broadcast(df) if n <= max_rows else df
 
 
-def broadcast_derived(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """A small table derived from large inputs, broadcast when its row count allows.
-
-    The planner cannot know how far an aggregate shrinks its input, so it
-    would plan a shuffle of the large side.  Here the small table is cached
-    and counted once (one job that also computes it for the main query), then
-    broadcast.  Beyond ``max_rows`` the cache is released and the join stays
-    a shuffle join.
-    """
-    cached = df.cache()
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
-
-
 def first_by_rank(df: DataFrame, keys: list[str], rank: str, values: list[str],
                   highest: bool = False) -> DataFrame:
     """One row per key: ``values`` of the row with the lowest (or highest) ``rank``.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tierline.functions.dates import period_label
 from tierline.functions.text import line_key
 from tierline.operators import pricing, tiers
-from tierline.operators.joins import broadcast_derived
+from tierline.operators.joins import sized_broadcast
 from tierline.operators.reshape import MONTH_COLS, pivot_months, sum_months
 from tierline.plans.sqltext import PAYOUT_CTE, PRICED_CTE, THRESHOLD_CTE, key_sql
 from tierline.sources.tables import FACT_COLUMNS, Tables
@@ -262,7 +262,7 @@ def stamp_tier2_periods(spark: SparkSession, base: str) -> DataFrame:
     """
     t = Tables(spark, base)
     facts = t.facts()
-    k = broadcast_derived(tiers.crossing_months(facts, t.thresholds)
+    k = sized_broadcast(tiers.crossing_months(facts, t.thresholds)
          .filter(F.col("cross_month").isNotNull())
          .select(F.col("sales_rep").alias("_rep"), F.col("product_line").alias("_line"),
                  F.col("commission_year").alias("_year"), "cross_month"))

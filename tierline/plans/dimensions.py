@@ -16,6 +16,7 @@ from tierline.functions.text import trim_ws
 from tierline.operators import attribution, quality
 from tierline.operators.joins import first_by_rank
 from tierline.plans.sqltext import trim_sql
+from tierline.sources.sinks import replace_dimension
 from tierline.sources.tables import Tables
 
 LOOKUP_DAY = dt.date(2024, 6, 30)
@@ -30,7 +31,7 @@ def replace_territories(spark: SparkSession, base: str, out: str | None = None)
     t = Tables(spark, base)
     issues = quality.check_territories(t.territories, t.rates)
     if out and not _has_rows(issues):
-        quality.trim_text_columns(t.territories).write.mode("overwrite").parquet(out)
+        replace_dimension(quality.trim_text_columns(t.territories), out)
     return issues
 
 
@@ -57,7 +58,7 @@ def replace_rates(spark: SparkSession, base: str, out: str | None = None) -> Dat
     rates = Tables(spark, base).rates
     findings = quality.check_rates(rates)
     if out and not _has_rows(findings.filter(F.col("severity") == "error")):
-        rates.write.mode("overwrite").parquet(out)
+        replace_dimension(rates, out)
     return findings
 
 
@@ -83,7 +84,7 @@ def replace_service_map(spark: SparkSession, base: str, out: str | None = None)
                     F.coalesce(trim_ws("service_line"), F.lit("")).alias("service_line"),
                     F.coalesce(trim_ws("product_line"), F.lit("")).alias("product_line"))
     if out:
-        tidy.write.mode("overwrite").parquet(out)
+        replace_dimension(tidy, out)
     return tidy
 
 

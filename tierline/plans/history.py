@@ -34,7 +34,7 @@ def sales_history_frame(facts: DataFrame, source: str, reps: Sequence[str] = (),
     """One source's lines passing the filters, numbered by rep (nulls last)."""
     rows = filter_values(facts.filter(F.col("data_source") == F.lit(source)),
                          {"sales_rep": reps, "commission_year": years})
-    return ordered_positions(rows, "sales_rep", _TIEBREAK, F.substring("row_hash", 1, 2))
+    return ordered_positions(rows, "sales_rep", _TIEBREAK, F.substring("row_hash", 1, 4))
 
 
 def vendor_sales_history(spark: SparkSession, base: str, source: str = HISTORY_SOURCE,
@@ -73,7 +73,8 @@ def export_csv(df: DataFrame, path: str) -> None:
     chosen reps and years.
     """
     (df.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-     .option("emptyValue", "").csv(path))
+     .option("emptyValue", "").option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def export_sales_history_csv(spark: SparkSession, base: str, source: str = HISTORY_SOURCE,

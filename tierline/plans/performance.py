@@ -19,6 +19,7 @@ from tierline.functions.text import line_key
 from tierline.operators import tiers
 from tierline.operators.reshape import MONTH_COLS, pivot_months, sum_months, transpose_metrics
 from tierline.plans.sqltext import PAYOUT_CTE, PRICED_CTE, THRESHOLD_CTE, key_sql
+from tierline.sources.sinks import replace_partition
 from tierline.sources.tables import Tables
 
 SUM = "decimal(25,2)"
@@ -350,18 +351,17 @@ def save_plan_year(spark: SparkSession, base: str, year: int = DASHBOARD_YEAR,
     """The whole objectives table after saving the (unedited) plan of one year.
 
     Other years are kept as they are, repeats included.  With output paths,
-    only year ``year`` is overwritten there (tables partitioned by year, with
-    dynamic partition overwrite), for objectives and thresholds alike.
+    only year ``year`` is replaced there (tables partitioned by year), for
+    objectives and thresholds alike; an empty plan leaves an empty year.
     """
     t = Tables(spark, base)
     matrix = objective_matrix_frame(t.objectives, t.thresholds, year)
     new_rows = plan_rows(matrix, year)
     if objectives_out:
-        (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(objectives_out))
+        stored = new_rows.withColumn("objective", F.col("objective").cast("decimal(15,2)"))
+        replace_partition(stored, objectives_out, "year", year)
     if thresholds_out:
-        (plan_thresholds(matrix, year).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(thresholds_out))
+        replace_partition(plan_thresholds(matrix, year), thresholds_out, "year", year)
     others = (t.objectives.filter(~F.col("year").eqNullSafe(year))
               .select("product_line", "sales_rep", "year", "month",
                       F.col("objective").cast(SUM).alias("objective")))

@@ -84,12 +84,12 @@ def sql_str(text: str) -> str:
 def blank_sql(x: str) -> str:
     """NULL for a blank cell (null, white space or 'nan'), the cell text otherwise."""
     t = trim_sql(x)
-    return f"(CASE WHEN {x} IS NULL OR {t} = '' OR lower({t}) = 'nan' THEN NULL ELSE {x} END)"
+    return f"(CASE WHEN {x} IS NULL OR {t} = '' OR {t} = 'nan' THEN NULL ELSE {x} END)"
 
 
 def all_blank_sql(cells: str = "cells") -> str:
     t = trim_sql("x")
-    return (f"(len(list_filter({cells}, lambda x: NOT (x IS NULL OR {t} = '' OR lower({t}) = 'nan')))"
+    return (f"(len(list_filter({cells}, lambda x: NOT (x IS NULL OR {t} = '' OR {t} = 'nan')))"
             " = 0)")
 
 

@@ -695,7 +695,7 @@ r AS (
 k AS (SELECT * FROM r WHERE coalesce(client, date_txt, ttype, memo, num_txt) IS NOT NULL),
 p AS (
   SELECT *, row_number() OVER w AS i, count(*) OVER (PARTITION BY file_id) AS n,
-         lead(ttype, 1) OVER w AS t1, lead(ttype, 2) OVER w AS t2,
+         CASE WHEN lead(client, 1) OVER w IS NULL THEN lead(ttype, 1) OVER w END AS t1, lead(ttype, 2) OVER w AS t2,
          lead(date_txt, 1) OVER w AS d1, lead(date_txt, 2) OVER w AS d2,
          lead(paid_txt, 1) OVER w AS p1,
          lead(memo, 1) OVER w AS m1, lead(memo, 2) OVER w AS m2,
