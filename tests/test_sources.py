@@ -55,10 +55,10 @@ def test_read_workbooks(spark):
         fh.write(b"this is not a zip archive")  # a deliberately corrupted upload
     rows = read_workbooks(spark, folder).collect()
     good = sorted((r.row_no, r.cells) for r in rows if r.file_id.endswith("good.xlsx"))
-    assert good == [(1, ["Invoice", "Amount"]),
+    assert good == [(1, ["Invoice", "Amount"]), (2, []),
                     (3, ["Acme Corp", None, "1234.5", "2025-04-01", "note"])]
     bad = [r for r in rows if r.file_id.endswith("broken.xlsx")]
-    assert len(bad) == 1 and bad[0].error.startswith("unreadable workbook")
+    assert [(r.row_no, r.readable) for r in bad] == [(None, False)]
 
 
 def test_stack_page_tables(spark):
@@ -67,7 +67,7 @@ def test_stack_page_tables(spark):
         ("d", 1, 1, 2, [None, None, None]),
         ("d", 1, 1, 1, ["a", None, "1"]),
         ("d", 1, 2, 1, ["x", None, None]),
-    ], "file_id string, page int, table_no int, row_no int, cells array<string>")
+    ], "file_id string, page_no int, table_no int, line_no int, cells array<string>")
     got = [(r.row_no, r.cells) for r in stack_page_tables(pages).orderBy("row_no").collect()]
     assert got == [(1, ["a", "1"]), (2, ["x", None]), (3, ["b", "2"])]
 

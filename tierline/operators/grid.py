@@ -269,17 +269,16 @@ def strip_page_furniture(rows: DataFrame) -> DataFrame:
 def stack_page_tables(pages: DataFrame) -> DataFrame:
     """One grid per document from tables extracted page by page.
 
-    ``pages`` has ``file_id, page, table_no, row_no, cells``.  Rows are
-    numbered per document in (page, table, row) order; rows whose cells are
-    all blank are dropped, and so are columns blank in every row of the
-    document.  The set of kept column positions is small (one entry per
-    column), so it is gathered per document with a grouped aggregate.
+    ``pages`` has ``file_id, page_no, table_no, line_no, cells``.  Lines and
+    positions with nothing but nulls in a document are dropped; empty text
+    counts as content.  Lines are numbered in page, table and line order, and
+    all lines of a document get the same length.  What is gathered per document
+    is its set of used positions, one entry per column.
     """
-    w = Window.partitionBy("file_id").orderBy("page", "table_no", "row_no")
-    rows = pages.filter(~all_blank()).withColumn("_n", F.row_number().over(w))
-    used = (rows.select("file_id", F.posexplode("cells").alias("pos", "cell"))
-            .filter(~is_blank("cell"))
+    used = (pages.select("file_id", F.posexplode("cells").alias("pos", "cell")).filter("cell IS NOT NULL")
             .groupBy("file_id").agg(F.array_sort(F.collect_set("pos")).alias("_keep")))
-    j = rows.join(used, "file_id")
-    kept = F.transform("_keep", lambda p: F.try_element_at("cells", p + 1))
-    return j.select("file_id", F.col("_n").cast("bigint").alias("row_no"), kept.alias("cells"))
+    rows = pages.filter(F.exists("cells", lambda cell: cell.isNotNull()))
+    number = F.row_number().over(Window.partitionBy("file_id").orderBy("page_no", "table_no", "line_no"))
+    return rows.join(used, "file_id").select(
+        "file_id", number.cast("bigint").alias("row_no"),
+        F.transform("_keep", lambda pos: F.get("cells", pos)).alias("cells"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.dates import period_label
 from tierline.functions.text import line_key
-from tierline.operators import pricing, tiers
+from tierline.operators import pricing, replay, tiers
 from tierline.operators.joins import sized_broadcast
 from tierline.operators.reshape import MONTH_COLS, pivot_months, sum_months
 from tierline.plans.sqltext import PAYOUT_CTE, PRICED_CTE, THRESHOLD_CTE, key_sql
@@ -543,3 +543,23 @@ __all__ = [
     "commission_report_all_reps", "viewer_commission_report", "duplicate_dimension_keys",
     "commission_report_frame", "restrict_to_viewer",
 ]
+
+
+# ---------------------------------------------------------------- payouts that incoming batches change
+
+def restated_payouts(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly payouts that differ once the incoming batches have replaced stored months.
+
+    A month can change without any new line of its own, when the threshold is
+    reached earlier, later or no longer.
+    """
+    t = Tables(spark, base)
+    key = [*tiers.GROUP, tiers.MONTH]
+
+    def payouts(facts: DataFrame, name: str) -> DataFrame:
+        return tiers.tiered_payout(facts, t.rates, t.thresholds).select(*key, F.col("payout").alias(name))
+    merged = replay.merge_batches(t.facts(), t.incoming())
+    both = payouts(t.facts(), "old").join(payouts(merged, "new"), key, "full")
+    old, new = (F.coalesce(c, F.lit(0)).cast("decimal(25,2)") for c in ("old", "new"))
+    return (both.select(*key, old.alias("old_payout"), new.alias("new_payout"),
+                        (new - old).cast("decimal(25,2)").alias("change")).where("change <> 0"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tierline.functions.formatting import format_money
 from tierline.operators.ordering import ordered_positions
 from tierline.plans.commission import default_viewer, restrict_to_viewer
+from tierline.sources.sinks import replace_dimension
 from tierline.sources.tables import FACT_COLUMNS, Tables
 
 HISTORY_SOURCE = "cygnus"
@@ -133,6 +134,26 @@ FROM upload_status
 """
 
 
+def save_upload_status(spark: SparkSession, base: str, out: str | None = None,
+                       confirmed: bool = False) -> DataFrame:
+    """The upload status grid as it is saved: every row kept, missing flags false.
+
+    With ``out`` it replaces the stored grid whole, which needs ``confirmed``, and
+    the grid is read back from there.
+    """
+    s = Tables(spark, base).upload_status
+    grid = s.select("product_line", *[F.coalesce(F.col(m), F.lit(False)).alias(m) for m in MONTHS])
+    if not out:
+        return grid
+    if not confirmed:
+        raise ValueError("saving replaces the stored grid; confirm with confirmed=True")
+    replace_dimension(grid, out)
+    return spark.read.parquet(out)
+
+
+SAVE_UPLOAD_STATUS_SQL = UPLOAD_STATUS_GRID_SQL
+
+
 def analysis_view(spark: SparkSession, base: str, viewer: str | None = None) -> DataFrame:
     """Fact lines one viewer may analyse; without ``viewer`` the first 'user' account."""
     t = Tables(spark, base)

@@ -194,12 +194,12 @@ def clean_inspektor(files: DataFrame, cells: DataFrame) -> DataFrame:
                            "commission_pct", "formula"])
 
 
-def inspektor_failed_files(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """InspeKtor files rejected because a kept row's date does not parse."""
+def inspektor_bad_dates(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """(file_id, lines): InspeKtor files rejected because kept rows' dates don't parse."""
     d = layout_body(files, cells, "inspektor", REQUIRED_COLUMNS["inspektor"])
     d = d.filter(~is_blank(collapse_ws("name")))
     bad = F.col("date").isNotNull() & parse_date("date", ("mdy_slash", "iso")).isNull()
-    return d.filter(bad).select("file_id").distinct()
+    return d.filter(bad).groupBy("file_id").agg(F.count("*").alias("lines"))
 
 
 def clean_novo(files: DataFrame, cells: DataFrame, territories: DataFrame) -> DataFrame:

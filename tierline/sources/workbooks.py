@@ -1,12 +1,10 @@
 """Reading uploaded workbooks into cell grids, decoded on the executors.
 
-An ``.xlsx`` file is a zip of XML parts.  Each file is read as one binary
-record (``binaryFile`` source) and decoded inside ``mapInArrow``: the first
-sheet's rows become ``(file_id, row_no, cells)`` records, numbers stay text,
-date-styled serial numbers become ISO dates, and shared or inline strings are
-resolved.  One task decodes one file, so memory is bounded by a sheet
-(at most 1,048,576 rows), and many files decode in parallel.  A file that is
-not a readable workbook gives one record with ``error`` set.
+An ``.xlsx`` file is a zip of XML parts.  Each file is one binary value and is
+decoded inside ``mapInArrow``: the rows of the first sheet become ``(file_id,
+row_no, cells, readable)`` records.  One task decodes one file at a time, so
+memory is bounded by a sheet (at most 1,048,576 rows), and many files decode in
+parallel.
 """
 
 from __future__ import annotations
@@ -15,13 +13,15 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-GRID_SCHEMA = "file_id string, row_no bigint, cells array<string>, error string"
+GRID_SCHEMA = "file_id string, row_no bigint, cells array<string>, readable boolean"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -31,7 +31,7 @@ _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _EPOCH = dt.datetime(1899, 12, 30)
 _BATCH_ROWS = 10_000
 _ARROW_SCHEMA = pa.schema([("file_id", pa.string()), ("row_no", pa.int64()),
-                           ("cells", pa.list_(pa.string())), ("error", pa.string())])
+                           ("cells", pa.list_(pa.string())), ("readable", pa.bool_())])
 
 
 def _col_index(ref: str) -> int:
@@ -45,13 +45,19 @@ def _col_index(ref: str) -> int:
     return n
 
 
+def _text(el: ET.Element) -> str:
+    """The text of a cell or shared string: its differently formatted parts joined, no reading aids."""
+    parts = [t.text or "" for path in ("m:t", "m:r/m:t") for t in el.findall(path, _NS)]
+    return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m.group(1), 16)), "".join(parts))
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     out = []
     for _, el in ET.iterparse(z.open("xl/sharedStrings.xml")):
         if el.tag == _MAIN + "si":
-            out.append("".join(t.text or "" for t in el.iter(_MAIN + "t")))
+            out.append(_text(el))
             el.clear()
     return out
 
@@ -63,7 +69,7 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     root = ET.parse(z.open("xl/styles.xml")).getroot()
     custom = set()
     for nf in root.iter(_MAIN + "numFmt"):
-        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", nf.get("formatCode", "")).lower()
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.|_.', "", nf.get("formatCode", "")).lower()
         if re.search(r"[dmyh]", code):
             custom.add(int(nf.get("numFmtId")))
     xfs = root.find("m:cellXfs", _NS)
@@ -89,73 +95,93 @@ def _first_sheet(z: zipfile.ZipFile) -> str:
 
 
 def _serial_to_text(v: str) -> str:
-    days = float(v)
-    when = _EPOCH + dt.timedelta(days=days)
-    if days == int(days):
-        return when.date().isoformat()
-    return when.replace(microsecond=0).isoformat(sep=" ")
+    """A date-formatted number as ISO text, with the time unless it is midnight."""
+    seconds = round(float(v) * 86_400)
+    if seconds < 60 * 86_400:  # serial numbers count a 29 February 1900 that never was
+        seconds += 86_400
+    when = _EPOCH + dt.timedelta(seconds=seconds)
+    return when.date().isoformat() if seconds % 86_400 == 0 else when.isoformat(sep=" ")
+
+
+def _number_to_text(v: str) -> str:
+    """The fewest digits that read back as the same number, without exponent or trailing '.0'."""
+    text = format(Decimal(repr(float(v))), "f")
+    text = text.rstrip("0").rstrip(".") if "." in text else text
+    return "0" if text == "-0" else text
+
+
+def _value(c: ET.Element, strings: list[str], dates: set[int]) -> str | None:
+    kind, v = c.get("t"), c.find("m:v", _NS)
+    if kind == "inlineStr":
+        found = c.find("m:is", _NS)
+        return None if found is None else _text(found) or None
+    if v is None or not v.text or kind == "e":
+        return None
+    if kind == "s":
+        return strings[int(v.text)] or None
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    if kind in ("str", "d"):
+        return v.text
+    return _serial_to_text(v.text) if int(c.get("s", "0")) in dates else _number_to_text(v.text)
+
+
+def _sheet_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
+    """(row number, cells) of the first sheet, up to the last row with a value."""
+    z = zipfile.ZipFile(io.BytesIO(content))
+    strings, dates = _shared_strings(z), _date_styles(z)
+    out: list[tuple[int, list[str | None]]] = []
+    number = 0
+    for _, row in ET.iterparse(z.open(_first_sheet(z))):
+        if row.tag != _MAIN + "row":
+            continue
+        number = int(row.get("r") or number + 1)
+        cells: dict[int, str] = {}
+        place = 0
+        for c in row.findall("m:c", _NS):
+            place = _col_index(c.get("r", "")) or place + 1
+            if (value := _value(c, strings, dates)) is not None:
+                cells[place] = value
+        if cells:
+            out += [(k, []) for k in range(len(out) + 1, number)]
+            out.append((number, [cells.get(k) for k in range(1, max(cells) + 1)]))
+        row.clear()
+    return out
+
 
+def decode_workbook(file_id: str, content: bytes | None) -> list[tuple]:
+    """(file_id, row_no, cells, readable) records of a workbook's first sheet.
 
-def decode_workbook(file_id: str, content: bytes) -> Iterator[tuple]:
-    """(file_id, row_no, cells, error) records of the workbook's first sheet."""
+    Content that isn't a workbook gives one record that says so.
+    """
     try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        strings = _shared_strings(z)
-        dates = _date_styles(z)
-        sheet = _first_sheet(z)
-        for _, row in ET.iterparse(z.open(sheet)):
-            if row.tag != _MAIN + "row":
-                continue
-            cells: dict[int, str | None] = {}
-            for pos, c in enumerate(row.findall("m:c", _NS), start=1):
-                idx = _col_index(c.get("r", "")) or pos
-                kind = c.get("t")
-                v = c.find("m:v", _NS)
-                if kind == "inlineStr":
-                    text = "".join(t.text or "" for t in c.iter(_MAIN + "t"))
-                elif v is None:
-                    text = None
-                elif kind == "s":
-                    text = strings[int(v.text)]
-                elif kind == "b":
-                    text = "TRUE" if v.text == "1" else "FALSE"
-                elif kind in ("str", "e"):
-                    text = v.text
-                elif int(c.get("s", "0")) in dates:
-                    text = _serial_to_text(v.text)
-                else:
-                    text = v.text
-                cells[idx] = text if text != "" else None
-            width = max(cells) if cells else 0
-            yield (file_id, int(row.get("r")), [cells.get(i) for i in range(1, width + 1)], None)
-            row.clear()
-    except (zipfile.BadZipFile, KeyError, ValueError, ET.ParseError, AttributeError) as e:
-        yield (file_id, None, None, f"unreadable workbook: {type(e).__name__}: {e}")
+        return [(file_id, number, cells, True) for number, cells in _sheet_rows(content)]
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, NotImplementedError, RuntimeError, EOFError, OverflowError,
+            KeyError, IndexError, ValueError, TypeError, AttributeError):
+        return [(file_id, None, None, False)]
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    buf: list[tuple] = []
     for batch in batches:
-        for path, content in zip(batch.column("path").to_pylist(),
-                                 batch.column("content").to_pylist()):
-            for rec in decode_workbook(path, content):
-                buf.append(rec)
-                if len(buf) >= _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(
-                        [dict(zip(_ARROW_SCHEMA.names, r)) for r in buf], schema=_ARROW_SCHEMA)
-                    buf = []
-    if buf:
-        yield pa.RecordBatch.from_pylist([dict(zip(_ARROW_SCHEMA.names, r)) for r in buf],
-                                         schema=_ARROW_SCHEMA)
+        for name, content in zip(batch.column(0), batch.column(1)):
+            rows = decode_workbook(name.as_py(), content.as_py())
+            for k in range(0, len(rows), _BATCH_ROWS):
+                columns = zip(*rows[k:k + _BATCH_ROWS])
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW_SCHEMA)],
+                                                 schema=_ARROW_SCHEMA)
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Cell grids of a table of workbooks with ``file_id`` and ``content``."""
+    return files.select("file_id", "content").mapInArrow(_decode_batches, GRID_SCHEMA)
 
 
 def read_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
     """Cell grids of every workbook under ``path`` (file_id is the file's path).
 
-    One workbook per record keeps decoding parallel across files; set
-    ``spark.sql.files.maxPartitionBytes`` low enough that large folders spread
-    over many tasks.
+    Set ``spark.sql.files.maxPartitionBytes`` low enough that large folders
+    spread over many tasks.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInArrow(_decode_batches, GRID_SCHEMA)
+             .option("recursiveFileLookup", "true").load(path))
+    return decode_workbooks(files.select(files.path.alias("file_id"), "content"))
