@@ -30,20 +30,49 @@ ALPHABETS = [
 ]
 HEX_LETTERS = "abcdef"
 NAME = r"[^\W\d_a-z][^\W\d_]+(?:[-'][^\W\d_]+)*"
-KINDS = {
-    "email": r"[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+",
-    "key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
-    "secret": r"(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key))\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{5,}[^\s\"'.,;:]",
-    "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)",
-    "phone": r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-             r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)",
-    "card": r"(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?:\d{3})?(?![\d])",
-    "person": rf"\b(?:Mrs?|Ms|Miss|Dr|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Г-жа|Г-н)\b\.?\s{NAME}(?:\s{NAME})?",
-}
-FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
-# A text without any of these has nothing to find but titled names.
-HINT = re.compile(r"[@\d]|AKIA|ASIA|=\s?\S{6}|(?i:password|passwd|pwd|token|secret|key)\s{0,3}:")
-TITLE = re.compile(KINDS["person"].split(r"\b\.?")[0] + r"\b")
+# Numbers are sought only in stretches of digits and the marks between them.
+STRETCH = re.compile(r"[+(]?\d[\d().+ -]{5,}\d")
+NUMBERS = re.compile(
+    r"(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d))"
+    r"|(?P<phone>\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d))"
+    r"|(?P<card>(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?:\d{3})?(?!\d))")
+DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
+MAILBOX = re.compile(r"[\w.+-]*\w$")
+LONGEST_MAILBOX = 64
+KEY = re.compile(r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b")
+SECRET = re.compile(r"\b(?:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
+                    r"[^\s\"']{5,}[^\s\"'.,;:]", re.IGNORECASE)
+TITLES = "Mr Mrs Ms Miss Dr Herr Herrn Frau Monsieur Madame Mme Señor Señora Sr Sra Г-жа Г-н".split()
+PERSON = re.compile(rf"\b(?:{'|'.join(TITLES)})\b\.?\s{NAME}(?:\s{NAME})?")
+# A text without any of these has no secret or no titled name, which is quicker to see.
+SECRET_HINTS = ("password", "passwd", "pwd", "token", "secret", "key")
+TITLE_HINTS = ("Mr", "Ms", "Miss", "Dr", "Herr", "Frau", "Mons", "Mada", "Mme", "Se\u00f1or", "Sr", "\u0413-")
+
+
+def detect(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of every personal value or secret, in order; of values that overlap, the first."""
+    found = []
+    if "@" in text:
+        for m in DOMAIN.finditer(text):
+            if box := MAILBOX.search(text, max(0, m.start() - LONGEST_MAILBOX), m.start()):
+                found.append((box.start(), m.end(), "email"))
+    if "AKIA" in text or "ASIA" in text:
+        found += [(*m.span(), "key") for m in KEY.finditer(text)]
+    if "=" in text or ":" in text:
+        lower = text.lower()
+        if any(hint in lower for hint in SECRET_HINTS):
+            found += [(*m.span(), "secret") for m in SECRET.finditer(text)]
+    for part in STRETCH.finditer(text):
+        found += [(*m.span(), m.lastgroup) for m in NUMBERS.finditer(text, *part.span())]
+    if any(hint in text for hint in TITLE_HINTS):
+        found += [(*m.span(), "person") for m in PERSON.finditer(text)]
+    out, last = [], 0
+    for start, end, kind in sorted(found):
+        if start >= last:
+            out.append((start, end, kind))
+            last = end
+    return out
 
 
 def _check_digit(digits: list[int]) -> int:
@@ -112,9 +141,7 @@ class Surrogates:
 
     def find(self, text: str) -> list[tuple[int, int, str, str]]:
         """(start, end, kind, surrogate) of every detected value, in order."""
-        if not HINT.search(text) and not TITLE.search(text):
-            return []
-        return [(m.start(), m.end(), m.lastgroup, self.replace(m.lastgroup, m.group())) for m in FOUND.finditer(text)]
+        return [(start, end, kind, self.replace(kind, text[start:end])) for start, end, kind in detect(text)]
 
 
 def detected(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
