@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from tierline.functions.text import blank_to_null, is_blank, trim_ws
-
+from tierline.session import Scratch
 
 
 def file_order():
@@ -36,24 +35,18 @@ def files_of(files: DataFrame, layouts: list[str]) -> DataFrame:
     return files.filter(F.col("layout").isin(layouts))
 
 
-def cells_by_file(cells: DataFrame, files: DataFrame, persist: bool = True) -> DataFrame:
-    """Cell rows tagged with their file's layout; persisted and partitioned by file.
+def cells_by_layout(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Cell rows tagged with their file's layout, stored apart by layout.
 
-    Cleaning all layouts from one persisted copy reads and shuffles the cells
-    once: each layout filters the copy, and the per-file windows find it
-    already partitioned.  Blocks lost with an executor are recomputed from
-    the lineage.  The caller releases the copy (``unpersist``) when done;
-    with ``persist=False`` the cells are only tagged, and each layout reads
-    its own share.
+    Cleaning all layouts from this copy reads the whole cells once; each layout
+    then reads only its own part.
     """
     tagged = cells.join(files.select("file_id", "layout"), "file_id")
-    if not persist:
-        return tagged
-    return tagged.repartition("file_id").persist(StorageLevel.MEMORY_AND_DISK)
+    return Scratch(cells.sparkSession, "cells").keep(tagged, partition_by=("layout",))
 
 
 def of_layout(cells: DataFrame, layout: str) -> DataFrame:
-    """The cells of one layout when they carry it (see ``cells_by_file``), else all cells."""
+    """The cells of one layout when they carry it (see ``cells_by_layout``), else all cells."""
     return cells.filter(F.col("layout") == layout) if "layout" in cells.columns else cells
 
 

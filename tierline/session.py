@@ -73,14 +73,16 @@ class Scratch:
         self._count = 0
         atexit.register(self.close)
 
-    def keep(self, df: DataFrame, name: str = "table", **options: str) -> DataFrame:
+    def keep(self, df: DataFrame, name: str = "table", partition_by: tuple[str, ...] = (), **options: str) -> DataFrame:
         path = f"{self.root}/{name}-{self._count}"
         self._count += 1
-        df.write.mode("errorifexists").options(**options).parquet(path)
+        df.write.mode("errorifexists").options(**options).partitionBy(*partition_by).parquet(path)
         # Spark deletes the shuffle files of finished jobs only when the driver's JVM collects
         # its garbage, which may be long after the next large job has filled the disks.
         self.spark.sparkContext._jvm.System.gc()
         out = self.spark.read.schema(df.schema).parquet(path)
+        if partition_by:  # these columns come last when read
+            out = out.select(*df.columns)
         out._scratch_path = path
         return out
 
