@@ -100,14 +100,19 @@ def test_stream_survives_restart(spark):
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
 
 
-def test_replaying_an_epoch_changes_nothing(spark):
-    root = tempfile.mkdtemp(prefix="epoch-")
-    stored = spark.createDataFrame([_line("cygnus", 1, "s1")], FACT)
-    store = sb.VersionedTable(spark, f"{root}/t", sb.FACT_PARTITIONS, sb.fact_schema(stored))
-    store.bootstrap(stored.withColumn("batch_id", F.lit(None).cast("bigint")))
-    batch = spark.createDataFrame([_line("cygnus", 1, "b1", 1, 1)], INCOMING)
-    sb.apply_to_facts(store, batch, 0)
-    once = sorted(tuple(r) for r in store.read().collect())
-    sb.apply_to_facts(store, batch, 0)
-    assert sorted(tuple(r) for r in store.read().collect()) == once
-    assert [r.row_hash for r in store.read().collect()] == ["b1"]
+def test_a_batch_handed_over_twice_changes_nothing(spark):
+    table = tempfile.mkdtemp(prefix="table-") + "/t"
+    stored = spark.createDataFrame([_line("cygnus", 1, "s1"), _line("cygnus", None, "s2")], FACT)
+    sb.start_table(stored, table)
+    batch = spark.createDataFrame([_line("cygnus", 1, "b1", 1, 1), _line("cygnus", None, "b2", 1, 1)], INCOMING)
+    for _ in range(2):
+        sb.apply_batches(batch, table)
+        assert sorted(r.row_hash for r in sb.read_facts(spark, table).collect()) == ["b1", "b2", "s2"]
+
+
+def test_a_partition_can_become_empty(spark):
+    table = tempfile.mkdtemp(prefix="table-") + "/t"
+    sb.start_table(spark.createDataFrame([_line("cygnus", 1, "s1")], FACT), table)
+    moved = spark.createDataFrame([_line("cygnus", 1, "b1", 1, 1)], INCOMING).withColumn("commission_year", F.lit(2026))
+    sb.apply_batches(moved, table)
+    assert [r.row_hash for r in sb.read_facts(spark, table).collect()] == ["b1"]

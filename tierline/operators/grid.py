@@ -35,14 +35,14 @@ def files_of(files: DataFrame, layouts: list[str]) -> DataFrame:
     return files.filter(F.col("layout").isin(layouts))
 
 
-def cells_by_layout(cells: DataFrame, files: DataFrame) -> DataFrame:
+def cells_by_layout(cells: DataFrame, files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Cell rows tagged with their file's layout, stored apart by layout.
 
     Cleaning all layouts from this copy reads the whole cells once; each layout
     then reads only its own part.
     """
     tagged = cells.join(files.select("file_id", "layout"), "file_id")
-    return Scratch(cells.sparkSession, "cells").keep(tagged, partition_by=("layout",))
+    return (scratch or Scratch(cells.sparkSession, "cells")).keep(tagged, "cells", partition_by=("layout",))
 
 
 def of_layout(cells: DataFrame, layout: str) -> DataFrame:

@@ -99,8 +99,3 @@ class Scratch:
             return
         target = context._jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
-
-
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
-    """``df`` written once under the shared checkpoint folder and read back."""
-    return Scratch(df.sparkSession, name).keep(df)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from tierline.plans import statements
+from tierline.session import Scratch
 from tierline.sources.tables import Tables
 
 
@@ -21,8 +22,10 @@ def clean_micro_batch(spark: SparkSession, base: str, cells: DataFrame, out: str
                       epoch: int) -> None:
     """Clean, check and harmonise the files of one micro-batch into ``out/epoch=<epoch>``."""
     t = Tables(spark, base, statement_cells=cells)
-    lines = statements.checked_lines(t, apply_review_edits=False)
+    scratch = Scratch(spark, "statements")
+    lines = statements.checked_lines(t, scratch, apply_review_edits=False)
     lines.write.mode("overwrite").parquet(f"{out.rstrip('/')}/epoch={epoch}")
+    scratch.close()
 
 
 def stream_statement_files(spark: SparkSession, base: str, landing: str, out: str,
