@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tierline.llm import decontaminate
+from tierline.llm.text import blocks
 
 WORDS = [f"{a}{b}{c}" for a in "bdfglmnprst" for b in "aeiou" for c in ("n", "r", "s", "", "lt")]
 
@@ -49,6 +50,11 @@ def test_recall_with_a_tenth_and_a_fifth_of_the_words_edited():
         assert len(found) >= least * len(items)
 
 
+def test_blocks_of_texts_are_never_empty():
+    assert list(blocks(["abc", "d", "efgh"], 3)) == [["abc"], ["d", "efgh"]]
+    assert list(blocks([], 3)) == []
+
+
 def test_rows(spark, documents):
     rng = random.Random(3)
     item = [rng.choice(WORDS) for _ in range(30)]

@@ -170,7 +170,7 @@ def score(docs: DataFrame, model: AttentionModel, text: str = "text", keep: list
         for batch in batches:
             found = [model.scores([encode_passages(t) for t in block])
                      for block in blocks(t.as_py() for t in batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(found), pa.float64())],
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.zeros(0), *found]), pa.float64())],
                                              ["row", "score"])
 
     return rows.mapInArrow(run, rows.select("row", F.lit(0.0).alias("score")).schema)

@@ -159,7 +159,9 @@ def keep_good_texts(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Null and empty texts fail the base check.  Repeated rows are judged alike.
     """
-    return judge(measure(docs, text)).where("kept").select("row.*")
+    # Stored with the texts: measuring costs more than writing, and both the estimate and the verdict need it.
+    measured = Scratch(docs.sparkSession, "quality-rules").keep(measure(docs, text), "measured")
+    return judge(measured).where("kept").select("row.*")
 
 
 def quality_by_rules(spark: SparkSession, base: str) -> DataFrame:

@@ -49,4 +49,5 @@ def blocks(texts: Iterable[str], chars: int = 1 << 20) -> Iterator[list[str]]:
         if size >= chars:
             yield held
             held, size = [], 0
-    yield held
+    if held:
+        yield held
