@@ -36,11 +36,9 @@ def test_shared_blocks_go_from_later_documents(monkeypatch, documents, rare):
     rows = {r.row.doc_id: r.kept for r in line_dedup.remove_repeated_lines(docs).collect()}
     expected = texts | {2: "", 3: "own words stand here first of all\nend", 9: "new ending that nobody else has",
                         None: first}
-    if rare == 2:  # every line here is then boilerplate, and short lines stay
-        expected |= {2: "short", 3: "own words stand here first of all\nshort\nend"}
     assert rows == expected
     left = line_dedup.drop_repeated_lines(docs)
     assert left.dtypes == docs.dtypes
     ids = sorted(str(r.doc_id) for r in left.collect())
-    assert ids == sorted(str(k) for k in [*texts, None] + [2] * (rare == 2) if k != 2 or rare == 2)
+    assert ids == sorted(str(k) for k in [*texts, None] if k != 2)
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0

@@ -1,14 +1,13 @@
 """Lines that a document shares with an earlier one are removed, by aligning the two.
 
-Documents that overlap are found through rare lines: each later holder of a line
-that at most ``RARE`` documents have is paired with its first holder.  A patience
-diff aligns the pair: lines that occur once in both and keep their order are
-fixed, and the gaps between are aligned the same way.  Each run of aligned lines
-is a common block and goes from the later document.
+Documents that overlap are found through their lines: each later holder of a line
+is paired with its first holder.  A patience diff aligns the pair: lines that occur
+once in both and keep their order are fixed, and the gaps between are aligned the
+same way.  Each run of aligned lines is a common block and goes from the later
+document.  A line makes one pair per holder, however many documents have it.
 
-A line in more documents than that is boilerplate.  It needs no alignment: it
-stays with its first holder and goes from all others.  So no line makes more
-than ``RARE`` pairs, and no holder is left out.
+A line in more than ``RARE`` documents is boilerplate.  It stays with its first
+holder and goes from all others, also where an alignment leaves it out.
 
 Lines of fewer than ``LONG`` words say little by themselves.  They pair nothing
 and go only as part of a block with a longer line.
@@ -107,7 +106,7 @@ def repeated_lines(docs: DataFrame, id: str, text: str, scratch: Scratch) -> Dat
                            .groupBy("line").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"),
                            "holders")
     shared = single.join(holders, "line").where("id > first")
-    pairs = shared.where(F.col("n") <= RARE).select("id", "first").distinct()
+    pairs = shared.select("id", "first").distinct()
     aligned = (pairs.join(lines.withColumnRenamed("lines", "later"), "id")
                .join(lines.select(F.col("id").alias("first"), F.col("lines").alias("earlier")), "first")
                .select("id", "earlier", "later").mapInArrow(_blocks, "id bigint, gone array<int>")
