@@ -18,9 +18,16 @@ def test_alignment_is_a_common_subsequence_in_order():
         found = line_dedup.align(a, b)
         assert all(a[x] == b[y] for x, y in found)
         assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(found, found[1:]))
+        for p, q in zip([(-1, -1), *found], [*found, (len(a), len(b))]):
+            assert not set(a[p[0] + 1:q[0]]) & set(b[p[1] + 1:q[1]])
     assert len(line_dedup.align(list(range(99)), [*range(50), 200, *range(50, 99)])) == 99
 
 
+def test_a_line_that_one_document_repeats_is_aligned():
+    assert line_dedup.common_blocks([2, 1, 4, 1, 6], [8, 1, 10]) == [1]
+    assert line_dedup.common_blocks([8, 1, 10], [2, 1, 4, 1, 6]) == [1]
+
+
 def line(k):
     return f"line number {k} has several words"
 

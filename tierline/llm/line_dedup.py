@@ -3,8 +3,10 @@
 Documents that overlap are found through their lines: each later holder of a line
 is paired with its first holder.  A patience diff aligns the pair: lines that occur
 once in both and keep their order are fixed, and the gaps between are aligned the
-same way.  Each run of aligned lines is a common block and goes from the later
-document.  A line makes one pair per holder, however many documents have it.
+same way.  Where no line occurs once in both, the first occurrences of a line are
+matched, then the second ones, and so on.  Each run of aligned lines is a common
+block and goes from the later document.  A line makes one pair per holder, however
+many documents have it.
 
 A line in more than ``RARE`` documents is boilerplate.  It stays with its first
 holder and goes from all others, also where an alignment leaves it out.
@@ -52,8 +54,21 @@ def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def _numbered(lines: list[int], start: int, end: int) -> dict[tuple[int, int], int]:
+    """The place of each line from ``start`` to ``end``, by the line and the number of its occurrence."""
+    seen: Counter[int] = Counter()
+    out = {}
+    for k in range(start, end):
+        out[lines[k], seen[lines[k]]] = k
+        seen[lines[k]] += 1
+    return out
+
+
 def align(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
-    """Patience diff: (place in earlier, place in later) of the aligned lines, in order."""
+    """Patience diff: (place in earlier, place in later) of the aligned lines, in order.
+
+    No line is left that both have between the same two aligned lines.
+    """
     aligned, gaps = [], [(0, len(earlier), 0, len(later))]
     while gaps:
         a, a_end, b, b_end = gaps.pop()
@@ -69,6 +84,9 @@ def align(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
         place = {earlier[k]: k for k in range(a, a_end) if once[0][earlier[k]] == 1}
         fixed = _in_order(sorted((place[later[k]], k) for k in range(b, b_end)
                                  if once[1][later[k]] == 1 and later[k] in place))
+        if not fixed and once[0].keys() & once[1].keys():
+            place = _numbered(earlier, a, a_end)
+            fixed = _in_order(sorted((place[line], k) for line, k in _numbered(later, b, b_end).items() if line in place))
         aligned += fixed
         if fixed:
             for (x, y), (x_end, y_end) in zip([(a - 1, b - 1), *fixed], [*fixed, (a_end, b_end)]):
