@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierline.llm import line_dedup
+from tierline.session import Scratch
 
 
 def test_alignment_is_a_common_subsequence_in_order():
@@ -49,3 +50,24 @@ def test_shared_blocks_go_from_later_documents(monkeypatch, documents, rare):
     ids = sorted(str(r.doc_id) for r in left.collect())
     assert ids == sorted(str(k) for k in [*texts, None] if k != 2)
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_copies_go_whole_when_the_first_holder_has_the_lines_in_another_order(documents):
+    a, b, c = line(1), line(2), line(3)
+    texts = [f"{a}\n{b}", f"{b}\nshort\n{a}", f"{b}\nshort\n{a}", f"{a}\n{b}", f"{b}\nshort\n{a}\n{c}", f"{b}\nshort\n{a}"]
+    rows = line_dedup.remove_repeated_lines(documents(enumerate(texts))).collect()
+    kept = {r.row.doc_id: r.kept for r in rows}
+    assert [kept[k] for k in (0, 2, 3, 5)] == [texts[0], "", "", ""]
+
+
+def test_nearest_holders_across_partitions(spark):
+    rng = random.Random(4)
+    held = sorted({(rng.choice([1, 1, 1, 3, 5, 7]), rng.randrange(-500, 500)) for _ in range(900)})
+    table = spark.createDataFrame(held, "line bigint, id bigint").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = line_dedup.nearest_holders(table, Scratch(spark, "test"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r.id, r.first) for r in found.collect()) == sorted(
+        (b[1], a[1]) for a, b in zip(held, held[1:]) if a[0] == b[0])

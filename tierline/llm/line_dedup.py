@@ -1,12 +1,13 @@
 """Lines that a document shares with an earlier one are removed, by aligning the two.
 
 Documents that overlap are found through their lines: each later holder of a line
-is paired with its first holder.  A patience diff aligns the pair: lines that occur
+is paired with its first holder and with the nearest one before it, and a copy of a
+whole text also with the first such text.  A patience diff aligns the pair: lines that occur
 once in both and keep their order are fixed, and the gaps between are aligned the
 same way.  Where no line occurs once in both, the first occurrences of a line are
 matched, then the second ones, and so on.  Each run of aligned lines is a common
-block and goes from the later document.  A line makes one pair per holder, however
-many documents have it.
+block and goes from the later document.  A line makes at most two pairs per holder,
+however many documents have it.
 
 A line in more than ``RARE`` documents is boilerplate.  It stays with its first
 holder and goes from all others, also where an alignment leaves it out.
@@ -21,7 +22,9 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,21 +118,63 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(gone, pa.list_(pa.int32()))], ["id", "gone"])
 
 
+def _before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row of a sorted partition with the holder before it; the first and last row also without one."""
+    def rows(line, id, first):
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(id), part, np.int32)), pa.array(line), pa.array(id), first],
+                                          ["part", "line", "id", "first"])
+
+    part, last = TaskContext.get().partitionId(), None
+    nobody = pa.nulls(1, pa.int64())
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        line, id = (batch.column(k).to_numpy() for k in ("line", "id"))
+        if last is None:
+            last = line[:1], id[:1]
+            yield rows(*last, nobody)
+            line, id = line[1:], id[1:]
+        lines, ids = np.r_[last[0], line], np.r_[last[1], id]
+        same = lines[1:] == lines[:-1]
+        yield rows(line[same], id[same], pa.array(ids[:-1][same]))
+        last = lines[-1:], ids[-1:]
+    if last:
+        yield rows(*last, nobody)
+
+
+def nearest_holders(holders: DataFrame, scratch: Scratch) -> DataFrame:
+    """(id, first): each holder of a line and the nearest one before it, from different (line, id).
+
+    The holders are sorted across partitions, so that those of a frequent line are
+    spread over many; pairs that lie across a border come from the partitions' ends.
+    """
+    found = scratch.keep(holders.repartitionByRange("line", "id").sortWithinPartitions("line", "id")
+                         .mapInArrow(_before, "part int, line bigint, id bigint, first bigint"), "nearest")
+    ends = sorted((r.line, r.id, r.part) for r in found.where("first is null").collect())
+    across = [(b[1], a[1]) for a, b in zip(ends, ends[1:]) if a[0] == b[0] and a[2] != b[2]]
+    return found.where("first is not null").select("id", "first").unionByName(
+        holders.sparkSession.createDataFrame(across, "id bigint, first bigint"))
+
+
 def repeated_lines(docs: DataFrame, id: str, text: str, scratch: Scratch) -> DataFrame:
     """(id, gone): the places of the lines to remove from each later document."""
     lines = scratch.keep(docs.where(F.col(f"`{id}`").isNotNull()).select(
         F.col(f"`{id}`").alias("id"), line_hashes(F.col(f"`{text}`")).alias("lines")).dropDuplicates(["id"]), "lines")
-    single = lines.select("id", F.posexplode("lines").alias("at", "line")).where("line % 2 <> 0")
-    holders = scratch.keep(lines.select("id", F.explode(F.array_distinct("lines")).alias("line")).where("line % 2 <> 0")
-                           .groupBy("line").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"),
-                           "holders")
-    shared = single.join(holders, "line").where("id > first")
-    pairs = shared.select("id", "first").distinct()
+    # The hash of all lines stands behind them like one more line, which only copies of the whole text share.
+    whole = F.when(F.exists("lines", lambda line: line % 2 != 0), F.xxhash64("lines").bitwiseOR(1)).otherwise(0)
+    single = lines.select("id", F.size("lines").alias("size"), F.posexplode(F.concat("lines", F.array(whole)))
+                          .alias("at", "line")).where("line % 2 <> 0")
+    holders = scratch.keep(single.select("id", "line").distinct().groupBy("line")
+                           .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "holders")
+    shared = scratch.keep(single.join(holders, "line"), "shared")
+    pairs = (shared.where("id > first").select("id", "first")
+             .unionByName(nearest_holders(shared.where("n > 2").select("line", "id").distinct(), scratch)).distinct())
     aligned = (pairs.join(lines.withColumnRenamed("lines", "later"), "id")
                .join(lines.select(F.col("id").alias("first"), F.col("lines").alias("earlier")), "first")
                .select("id", "earlier", "later").mapInArrow(_blocks, "id bigint, gone array<int>")
                .select("id", F.explode("gone").alias("at")))
-    boilerplate = shared.where(F.col("n") > RARE).select("id", "at")
+    boilerplate = shared.where((F.col("n") > RARE) & (F.col("id") > F.col("first")) & (F.col("at") < F.col("size"))
+                               ).select("id", "at")
     return aligned.unionByName(boilerplate).groupBy("id").agg(F.collect_set("at").alias("gone"))
 
 
