@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierline.llm import decontaminate
@@ -50,6 +51,25 @@ def test_recall_with_a_tenth_and_a_fifth_of_the_words_edited():
         assert len(found) >= least * len(items)
 
 
+@pytest.mark.parametrize("place", [0, 0.5, 1])
+@pytest.mark.parametrize("reworded", [True, False])
+def test_recall_with_all_edits_in_one_place(place, reworded):
+    rng = random.Random(5)
+    items = [[rng.choice(WORDS) for _ in range(rng.randint(8, 120))] for _ in range(300)]
+    items += [[rng.choice(WORDS) for _ in range(700)] for _ in range(5)]
+    index = decontaminate.ItemIndex(tuple((str(k), " ".join(w)) for k, w in enumerate(items)))
+    texts = []
+    for words in items:
+        edits = len(words) // 5
+        start = int(place * (len(words) - edits))
+        new = [rng.choice(WORDS) for _ in range(edits * reworded)]
+        around = [[rng.choice(WORDS) for _ in range(rng.randrange(60))] for _ in range(2)]
+        texts.append(" ".join(around[0] + words[:start] + new + words[start + edits:] + around[1]))
+    found = {(text, int(index.items[item][0])) for text, item, _, _ in index.search(texts)}
+    assert found <= {(k, k) for k in range(len(items))}
+    assert len(found) >= 0.98 * len(items)
+
+
 def test_blocks_of_texts_are_never_empty():
     assert list(blocks(["abc", "d", "efgh"], 3)) == [["abc"], ["d", "efgh"]]
     assert list(blocks([], 3)) == []

@@ -10,9 +10,10 @@ locality-sensitive hash.  Each repeat draws new bits and steps; ``REPEATS`` of
 them find nearly all items with up to a fifth of their words edited.  Every hit
 is then checked by its exact edit distance.
 
-Windows of a document have about the length of the items sought.  They start at
-every ``stride`` words, while each item is hashed from each of its first
-``stride`` words, so that one of these pairs is always aligned.
+Windows of a document are somewhat shorter than the items sought.  They start at
+every ``stride`` words, while each item is hashed from each of its words that a
+window fits behind.  So wherever the edits are, also if all are at one end, some
+aligned pair has few of them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,11 @@ def stride(window: int) -> int:
     return max(1, window // 4)
 
 
+def shortest_item(window: int) -> int:
+    """Words an item needs so that its unedited part holds an aligned window, if all edits are at one end."""
+    return ceil((window + stride(window) - 1) / (1 - MOST_EDITED))
+
+
 def edit_distance(item: list[int], text: list[int]) -> int:
     """Least number of edits that turn ``item`` into some part of ``text`` (bit-parallel columns)."""
     size = len(item)
@@ -72,29 +79,33 @@ class ItemIndex:
         split = [(name, words) for name, words in split if len(words) >= MIN_WORDS]
         self.words = {w: k for k, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.items = [(name, [self.words[w] for w in words]) for name, words in split]
+        self.sizes = np.array([len(ids) for _, ids in self.items], np.int64)
+        self.different = [frozenset(ids) for _, ids in self.items]
         rng = np.random.default_rng(seed)
         self.mix = rng.integers(1, 1 << 62, (REPEATS, SAMPLED), np.int64) | 1
         self.groups = []
-        for window, longer in zip(WINDOWS, [*WINDOWS[1:], 1 << 40]):
+        for window, longer in zip(WINDOWS, [*map(shortest_item, WINDOWS[1:]), 1 << 40]):
             step = stride(window)
             members = [k for k, (_, ids) in enumerate(self.items)
-                       if window + step - 1 <= len(ids) < longer + stride(longer) - 1]
+                       if shortest_item(window) <= len(ids) < longer]
             if not members:
                 continue
             steps = int(1.8 * window)
             moves = rng.integers(0, 2, (REPEATS, steps, len(self.words) + 1), np.uint8)
             sampled = np.sort(np.array([rng.choice(steps, SAMPLED, replace=False) for _ in range(REPEATS)]), axis=1)
-            starts = [(k, o) for k in members for o in range(step)]
-            padded, begin = [], []
+            starts = [(k, o) for k in members for o in range(len(self.items[k][1]) - window + 1)]
+            padded, first = [], {}
             for k in members:
-                begin.append(len(padded))
+                first[k] = len(padded)
                 padded += self.items[k][1] + [0] * steps
-            begin = np.repeat(begin, step) + np.tile(np.arange(step), len(members))
+            begin = np.array([first[k] + o for k, o in starts])
             hashes = self._hashes(np.array(padded, np.int32), begin, moves, sampled)
             order = np.argsort(hashes, axis=1, kind="stable")
-            longest = max(len(self.items[k][1]) for k in members)
+            # Of the stretches of an item that each hold an aligned window, one has no more than its share of the edits.
+            foreign = max(int(MOST_EDITED * size) // (size // (window + step - 1))
+                          for size in {len(self.items[k][1]) for k in members})
             self.groups.append((window, step, moves, sampled, np.take_along_axis(hashes, order, 1), order,
-                                np.array(starts), window - int(MOST_EDITED * longest)))
+                                np.array(starts), window - foreign))
 
     def _hashes(self, ids: np.ndarray, begin: np.ndarray, moves: np.ndarray, sampled: np.ndarray) -> np.ndarray:
         """Per repeat and start, the sampled steps of the walk in one number."""
@@ -116,9 +127,8 @@ class ItemIndex:
         firsts = np.r_[0, np.cumsum([len(ids) for ids in split])]
         ids = np.concatenate([*split, np.zeros(2 * WINDOWS[-1], np.int32)])
         count = np.r_[0, np.cumsum(ids > 0, dtype=np.int32)]
-        hits: dict[tuple[int, int], set[int]] = {}
+        found_at = []
         for window, step, moves, sampled, hashes, order, starts, least in self.groups:
-            # A window within an item has at most the item's edits as foreign words.
             begin = np.arange(0, firsts[-1], step)
             begin = begin[count[begin + window] - count[begin] >= least]
             found = self._hashes(ids, begin, moves, sampled)
@@ -127,14 +137,29 @@ class ItemIndex:
                 at = np.flatnonzero(hashes[repeat][np.minimum(low, len(order[repeat]) - 1)] == found[repeat])
                 high = np.searchsorted(hashes[repeat], found[repeat][at], side="right")
                 owner = np.searchsorted(firsts, begin[at], side="right") - 1
-                for k, a, b, text in zip(begin[at].tolist(), low[at].tolist(), high.tolist(), owner.tolist()):
-                    for item, offset in starts[order[repeat, a:b]].tolist():
-                        hits.setdefault((text, item), set()).add(k - offset - int(firsts[text]))
+                many = high - low[at]
+                rank = np.arange(many.sum()) + np.repeat(high - np.cumsum(many), many)
+                item, offset = starts[order[repeat, rank]].T
+                found_at.append(np.stack([np.repeat(owner, many), item, np.repeat(begin[at], many) - offset]))
+        hits: dict[tuple[int, int], list[int]] = {}
+        if found_at:
+            text, item, place = np.concatenate(found_at, axis=1)
+            size, allowed = self.sizes[item], (MOST_EDITED * self.sizes[item]).astype(np.int64)
+            known_words = (count[np.minimum(place + size + 2 * allowed, firsts[text + 1])]
+                           - count[np.maximum(place - allowed, firsts[text])])
+            likely = np.stack([text, item, place - firsts[text]])[:, known_words >= size - allowed]
+            for text, item, place in np.unique(likely, axis=1).T.tolist():
+                hits.setdefault((text, item), []).append(place)
+        lists: dict[int, list[int]] = {}
         for (text, item), places in sorted(hits.items()):
-            words = self.items[item][1]
+            words, different = self.items[item][1], self.different[item]
             allowed = int(MOST_EDITED * len(words))
-            distance, start = min((edit_distance(words, split[text][
-                max(0, p - allowed):p + len(words) + 2 * allowed].tolist()), max(0, p)) for p in places)
+            if text not in lists:
+                lists = {text: split[text].tolist()}
+            near = ((lists[text][max(0, p - allowed):p + len(words) + 2 * allowed], max(0, p)) for p in places)
+            # Each word of the item that is missing takes an edit.
+            near = [(part, p) for part, p in near if len(different.difference(part)) <= allowed]
+            distance, start = min(((edit_distance(words, part), p) for part, p in near), default=(len(words), 0))
             if distance <= allowed:
                 yield text, item, start, distance
 
