@@ -9,6 +9,9 @@ apart: a phone's country code, a card's first digit and check digit, an address'
 valid numbers, and the last letter of a name, which carries its gender in many
 languages.  Without the key the values can't be told from the surrogates.
 
+A person's name is recognised behind a title.  All further mentions of its parts in
+the same text get the same surrogates.
+
 A check over the whole corpus confirms that no two values share a surrogate.
 """
 
@@ -29,13 +32,16 @@ ALPHABETS = [
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
 ]
 HEX_LETTERS = "abcdef"
-NAME = r"[^\W\d_a-z][^\W\d_]+(?:[-'][^\W\d_]+)*"
+NAME = r"[^\W\d_a-z][^\W\d_]+(?:[-'](?!s\b)[^\W\d_]+)*"
 # Numbers are sought only in stretches of digits and the marks between them.
-STRETCH = re.compile(r"[+(]?\d[\d().+ -]{5,}\d")
+STRETCH = re.compile(r"[+(]?\d[\d().+ /-]{5,}\d")
 NUMBERS = re.compile(
     r"(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d))"
-    r"|(?P<phone>\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-    r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d))"
+    r"|(?P<phone>(?:\+|(?<![\d.,])00(?=[1-9]\d{0,2}[ .(-]))\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)"
+    # National forms: 555.123.4567, 01 23 45 67 89, 01711234567, and 030 1234567 with an area code of any length.
+    r"|(?<![\d.,+-])(?:[2-9]\d\d(?P<dot>[ .])\d{3}(?P=dot)\d{4}|0[1-9](?P<gap>[ .-]?)\d\d(?:(?P=gap)\d\d){3}|0[1-9]\d{8,9}"
+    r"|(?=(?:[() /-]*\d){9})(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{0,3}(?: ?[/-] ?| ))\d{3,8}(?:[ -]\d{2,5}){0,2})(?!\d))"
     r"|(?P<card>(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?:\d{3})?(?!\d))")
 DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
 MAILBOX = re.compile(r"[\w.+-]*\w$")
@@ -51,7 +57,10 @@ TITLE_HINTS = ("Mr", "Ms", "Miss", "Dr", "Herr", "Frau", "Mons", "Mada", "Mme",
 
 
 def detect(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of every personal value or secret, in order; of values that overlap, the first."""
+    """(start, end, kind) of every personal value or secret, in order.
+
+    Of values that overlap, the first counts, and of those with one start the longest.
+    """
     found = []
     if "@" in text:
         for m in DOMAIN.finditer(text):
@@ -66,9 +75,16 @@ def detect(text: str) -> list[tuple[int, int, str]]:
     for part in STRETCH.finditer(text):
         found += [(*m.span(), m.lastgroup) for m in NUMBERS.finditer(text, *part.span())]
     if any(hint in text for hint in TITLE_HINTS):
-        found += [(*m.span(), "person") for m in PERSON.finditer(text)]
+        people = [(*m.span(), "person") for m in PERSON.finditer(text)]
+        found += people
+        names = {name for start, end, _ in people for name in text[start:end].split()[1:]}
+        if names:
+            forms = sorted(names | {name.upper() for name in names}, key=len, reverse=True)
+            # An s may follow, as in a genitive.
+            mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, forms))})(?=s?\b)")
+            found += [(*m.span(), "name") for m in mention.finditer(text)]
     out, last = [], 0
-    for start, end, kind in sorted(found):
+    for start, end, kind in sorted(found, key=lambda value: (value[0], -value[1])):
         if start >= last:
             out.append((start, end, kind))
             last = end
@@ -101,7 +117,7 @@ class Surrogates:
                 out.append(new if char == lower else new.upper())
             else:
                 out.append(char)
-            state.update(char.encode())
+            state.update((lower if kind == "name" else char).encode())
         return "".join(out)
 
     def _address(self, value: str) -> str:
@@ -133,11 +149,13 @@ class Surrogates:
         if kind == "key":
             return value[:4] + self._turn(kind, value[4:], set())
         if kind == "phone":
-            return self._turn(kind, value, set(range(re.match(r"\+\d{1,3}(?=\D)|", value).end())))
+            return self._turn(kind, value, set(range(re.match(r"(?:\+|00)\d{1,3}(?=\D)|\+|\(?0?\d", value).end())))
         if kind == "email":
             return self._turn(kind, value, set(range(value.rindex("."), len(value))))
+        if kind == "name":
+            return self._turn(kind, value, {len(value) - 1})
         title, *names = re.split(r"(\s)", value)
-        return title + "".join(self._turn(kind, n, {len(n) - 1}) for n in names)
+        return title + "".join(self._turn("name", n, {len(n) - 1}) for n in names)
 
     def find(self, text: str) -> list[tuple[int, int, str, str]]:
         """(start, end, kind, surrogate) of every detected value, in order."""
