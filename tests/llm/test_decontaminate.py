@@ -70,6 +70,15 @@ def test_recall_with_all_edits_in_one_place(place, reworded):
     assert len(found) >= 0.98 * len(items)
 
 
+def test_short_items_and_scripts_without_spaces():
+    index = decontaminate.ItemIndex((("a", "Who wrote Faust?"), ("b", "who wrote faust"), ("c", "水の沸点は何度ですか"),
+                                     ("d", "Yes."), ("e", "?!"), ("f", "中国的首都")))
+    texts = ["So, who wrote: Faust", "who wrote", "Faust. Yes", "問題、水の沸点は何度でしょうか。", "问：中国的首都在哪里", "who wrote no Faust", ""]
+    found = sorted((text, index.items[item][0], start, distance) for text, item, start, distance in index.search(texts))
+    assert [x[:2] for x in found] == [(0, "a"), (0, "b"), (2, "d"), (3, "c"), (4, "f")]
+    assert found[0][2:] == (1, 0) and found[2][2:] == (1, 0) and found[4][2:] == (1, 0)
+
+
 def test_blocks_of_texts_are_never_empty():
     assert list(blocks(["abc", "d", "efgh"], 3)) == [["abc"], ["d", "efgh"]]
     assert list(blocks([], 3)) == []
@@ -85,11 +94,12 @@ def test_rows(spark, documents):
                       (6, clean + " " + ", ".join(edited(rng, item, 2)) + " " + clean), (6, "fine"), (None, "too short"),
                       (None, " ".join(item))]).withColumn("item_id", F.lit("x"))
     found = decontaminate.find_items(docs, benchmark).collect()
-    assert sorted((str(r.row.doc_id), r.item_id) for r in found) == [("1", "1"), ("6", "1"), ("None", "1")]
+    assert sorted((str(r.row.doc_id), r.item_id) for r in found) == [
+        ("1", "1"), ("6", "1"), ("None", "1"), ("None", "4")]
     kept = decontaminate.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert sorted((str(r.doc_id), (r.text or "")[:4]) for r in kept.collect()) == sorted(
         [("2", clean[:4]), ("3", ""), ("4", ""), ("5", item[0][:4] if len(item[0]) > 3 else (item[0] + " " + item[1])[:4]),
-         ("6", "fine"), ("None", "too ")])
+         ("6", "fine")])
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
     assert decontaminate.find_items(docs.limit(0), benchmark).count() == 0

@@ -14,6 +14,9 @@ Windows of a document are somewhat shorter than the items sought.  They start at
 every ``stride`` words, while each item is hashed from each of its words that a
 window fits behind.  So wherever the edits are, also if all are at one end, some
 aligned pair has few of them.
+
+An item of fewer than ``MIN_WORDS`` words is found only where its words stand
+unedited.  In scripts that put no spaces between words, each character is a word.
 """
 
 from __future__ import annotations
@@ -31,7 +34,12 @@ from pyspark.sql import functions as F
 from tierline.llm.text import blocks, pack
 from tierline.session import Scratch
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = ("\u0e01-\u0e4e\u0e81-\u0ecd\u1000-\u103f\u1780-\u17d3\u3041-\u3096\u30a1-\u30fa\u30fc"
+            "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff")
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
 WORD = re.compile(r"\w+")
+WORD_OR_CHARACTER = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 WINDOWS = [6, 12, 24, 48, 96, 192, 384]
 MIN_WORDS = 8
 MOST_EDITED = 0.2
@@ -42,6 +50,12 @@ ITEM_BLOCK = 20_000
 FOUND = "item_id string, start bigint, distance int, n_item_words int"
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text in lower case, and each character of a script without spaces."""
+    unspaced = not text.isascii() and HAS_UNSPACED.search(text)
+    return (WORD_OR_CHARACTER if unspaced else WORD).findall(text.lower())
+
+
 def stride(window: int) -> int:
     return max(1, window // 4)
 
@@ -75,14 +89,19 @@ class ItemIndex:
     """Hashes of a block of benchmark items, for search in documents."""
 
     def __init__(self, items: tuple[tuple[str, str], ...], seed: int = 1):
-        split = [(name, WORD.findall(text.lower())) for name, text in items]
-        split = [(name, words) for name, words in split if len(words) >= MIN_WORDS]
+        split = [(name, split_words(text)) for name, text in items]
+        split = [(name, words) for name, words in split if words]
         self.words = {w: k for k, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.items = [(name, [self.words[w] for w in words]) for name, words in split]
         self.sizes = np.array([len(ids) for _, ids in self.items], np.int64)
         self.different = [frozenset(ids) for _, ids in self.items]
         rng = np.random.default_rng(seed)
         self.mix = rng.integers(1, 1 << 62, (REPEATS, SAMPLED), np.int64) | 1
+        self.short: dict[int, dict[tuple[int, ...], list[int]]] = {}
+        for k, (_, ids) in enumerate(self.items):
+            if len(ids) < MIN_WORDS:
+                self.short.setdefault(len(ids), {}).setdefault(tuple(ids), []).append(k)
+        self.short_mix = rng.integers(1, 1 << 62, MIN_WORDS, np.int64) | 1
         self.groups = []
         for window, longer in zip(WINDOWS, [*map(shortest_item, WINDOWS[1:]), 1 << 40]):
             step = stride(window)
@@ -120,12 +139,27 @@ class ItemIndex:
                 at += moves[repeat, step][word]
         return out
 
+    def _search_short(self, ids: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """What ``search`` gives, for items of fewer than ``MIN_WORDS`` words."""
+        for size, items in self.short.items():
+            mix = self.short_mix[:size]
+            hashes = sum(ids[k:firsts[-1] + k] * mix[k] for k in range(size))
+            at = np.flatnonzero(np.isin(hashes, np.array(list(items), np.int64) @ mix))
+            text = np.searchsorted(firsts, at, side="right") - 1
+            inside = at + size <= firsts[text + 1]
+            at, text = at[inside], text[inside]
+            _, once = np.unique(np.stack([text, hashes[at]]), axis=1, return_index=True)
+            for k, owner in zip(at[once].tolist(), text[once].tolist()):
+                for item in items.get(tuple(ids[k:k + size].tolist()), ()):
+                    yield owner, item, k - int(firsts[owner]), 0
+
     def search(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, start word, distance) of each item in each text, at its best place."""
         known = self.words.get
-        split = [np.array([known(w, 0) for w in WORD.findall(t.lower())], np.int32) for t in texts]
+        split = [np.array([known(w, 0) for w in split_words(t)], np.int32) for t in texts]
         firsts = np.r_[0, np.cumsum([len(ids) for ids in split])]
         ids = np.concatenate([*split, np.zeros(2 * WINDOWS[-1], np.int32)])
+        yield from self._search_short(ids, firsts)
         count = np.r_[0, np.cumsum(ids > 0, dtype=np.int32)]
         found_at = []
         for window, step, moves, sampled, hashes, order, starts, least in self.groups:
@@ -174,8 +208,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", keep:
 
     ``benchmark`` has item_id and text.  An item is found where some part of a
     text is within a fifth of the item's words of it, in word edits; case and
-    punctuation don't count.  Items under ``MIN_WORDS`` words and null texts are
-    never found.  ``start`` is the place in words, give or take the edits.
+    punctuation don't count.  So an item of one or two common words is found in many
+    texts.  Items without a word and null texts are never found.  ``start`` is the place in words, give or take the edits.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text").distinct()
     blocks = -(-items.count() // ITEM_BLOCK)
