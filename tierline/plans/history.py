@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tierline.functions.formatting import format_money
 from tierline.operators.ordering import ordered_positions
 from tierline.plans.commission import default_viewer, restrict_to_viewer
+from tierline.session import Scratch
 from tierline.sources.sinks import replace_dimension
 from tierline.sources.tables import FACT_COLUMNS, Tables
 
@@ -69,13 +71,15 @@ def history_as_text(history: DataFrame) -> DataFrame:
 def export_csv(df: DataFrame, path: str) -> None:
     """One UTF-8 CSV file with a header row, rows in the frame's order.
 
-    A single file is what a user downloads, so the rows are gathered into
-    one writer task; the history is already narrowed to one source and the
-    chosen reps and years.
+    A single file is what a user downloads, so one task writes it.  The rows are
+    sorted and formatted in parallel before; that task only joins the parts in order.
     """
-    (df.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+    scratch = Scratch(df.sparkSession, "csv")
+    parts = [df.sparkSession.read.schema(df.schema).parquet(file) for file in sorted(scratch.keep(df).inputFiles())]
+    (reduce(DataFrame.unionAll, parts).coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
      .option("emptyValue", "").option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
+    scratch.close()
 
 
 def export_sales_history_csv(spark: SparkSession, base: str, source: str = HISTORY_SOURCE,
