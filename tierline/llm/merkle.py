@@ -102,8 +102,10 @@ def with_proofs(rows: DataFrame, leaf: str, id: str = "doc_id", group: str = "so
     row has that row's digest.  ``fold(leaf, path)`` gives the root.  No rows give no rows.
     """
     scratch = Scratch(rows.sparkSession, "merkle")
-    leaves = numbered(pack(rows, tree=in_order(F.col(f"`{group}`").cast("string")), hash=F.col(f"`{leaf}`"),
-                           _id=F.col(f"`{id}`")), "tree", ["_id", "hash"], scratch, ["tree", "hash", "row"])
+    # Stored first, as finding the ranges to sort by reads the rows once more than sorting them.
+    packed = scratch.keep(pack(rows, tree=in_order(F.col(f"`{group}`").cast("string")), hash=F.col(f"`{leaf}`"),
+                               _id=F.col(f"`{id}`")), "leaves")
+    leaves = numbered(packed, "tree", ["_id", "hash"], scratch, ["tree", "hash", "row"])
     inner = _rounds(leaves, scratch)
     groups = numbered(inner[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "hash"),
                       "tree", ["name"], scratch)
