@@ -37,10 +37,10 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text (packed 32-bit integers), and whether decoding them gives the text back."""
     ranks = read_bytes(tokenizer_path("byte_bpe_50k.tiktoken"))
-    coded = byte_bpe.decode(byte_bpe.encode(docs, ranks, keep=["doc_id", "lang", "source", "text"]), ranks)
+    coded = byte_bpe.encode(docs, ranks, keep=["doc_id", "lang", "source"], check=True)
     return coded.select(
         "row.doc_id", "row.lang", "row.source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-        (F.col("decoded") == F.coalesce("row.text", F.lit("")).cast("binary")).alias("decodes_exactly"))
+        F.col("decodes").alias("decodes_exactly"))
 
 
 STAGES = [

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tierline.llm import line_dedup
@@ -33,9 +32,7 @@ def line(k):
     return f"line number {k} has several words"
 
 
-@pytest.mark.parametrize("rare", [100, 2])
-def test_shared_blocks_go_from_later_documents(monkeypatch, documents, rare):
-    monkeypatch.setattr(line_dedup, "RARE", rare)
+def test_shared_blocks_go_from_later_documents(documents):
     first = "\n".join([line(1), "short", line(2), line(3)])
     texts = {1: first, 2: first, 3: "\n".join(["own words stand here first of all", line(1), "short", line(2), "end"]),
              4: "short\nshort", 5: "short", 6: None, 7: "", 8: "\n".join(line(k) for k in range(100, 3000)),
@@ -71,3 +68,31 @@ def test_nearest_holders_across_partitions(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sorted((r.id, r.first) for r in found.collect()) == sorted(
         (b[1], a[1]) for a, b in zip(held, held[1:]) if a[0] == b[0])
+
+
+def test_one_rule_for_any_number_of_holders(documents):
+    """150 documents share a line, in blocks of their own order; each but the first loses what aligns."""
+    texts = [f"{line(k + 10)}\n{line(0)}\n{line(k + 500)}\n{line(0)}" for k in range(150)]
+    kept = {r.row.doc_id: r.kept for r in line_dedup.remove_repeated_lines(documents(enumerate(texts))).collect()}
+    assert kept == {k: t if k == 0 else f"{line(k + 10)}\n{line(k + 500)}" for k, t in enumerate(texts)}
+
+
+def test_removed_lines_equal_alignments_made_in_memory(documents):
+    rng = random.Random(9)
+    texts = ["\n".join(line(int(rng.paretovariate(0.7))) for _ in range(rng.randrange(12))) for _ in range(80)]
+    texts += [texts[5]] * 3 + ["short"] * 3
+    split = [t.split("\n") for t in texts]
+    long = [[x if x.startswith("line") else None for x in lines] for lines in split]
+    expected = {}
+    for id, lines in enumerate(long):
+        others = set()
+        for x in set(lines) - {None}:
+            holders = [k for k in range(id) if x in long[k]]
+            others |= {holders[0], holders[-1]} if holders else set()
+        copies = [k for k in range(id) if texts[k] == texts[id] and any(lines)]
+        others |= {copies[0], copies[-1]} if copies else set()
+        code = {x: 2 * k + 1 if x.startswith("line") else 2 * k for k, x in enumerate(sorted({x for s in split for x in s}))}
+        gone = {b for k in others for b in line_dedup.common_blocks([code[x] for x in split[k]], [code[x] for x in split[id]])}
+        expected[id] = "\n".join(x for k, x in enumerate(split[id]) if k not in gone)
+    rows = line_dedup.remove_repeated_lines(documents(enumerate(texts))).collect()
+    assert {r.row.doc_id: r.kept for r in rows} == expected

@@ -208,11 +208,13 @@ def _coder(content: bytes) -> ByteBpe:
     return ByteBpe(read_ranks(content))
 
 
-def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep: list[str] | None = None,
+           check: bool = False) -> DataFrame:
     """``row`` (the ``keep`` columns of ``docs``, default all) and ``ids``, the packed ids of the text.
 
     ``ranks`` is the content of a rank file.  A null text is encoded like an empty
-    one, to no ids.  Strings that look like special tokens are ordinary text.
+    one, to no ids.  Strings that look like special tokens are ordinary text.  With
+    ``check``, ``decodes`` says whether the ids give the text's bytes back.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     rows = pack(docs, keep, _text=F.coalesce(F.col(f"`{text}`"), F.lit("")))
@@ -222,12 +224,14 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep: list[str] |
         for batch in batches:
             start = 0
             for block in blocks(t.as_py() for t in batch.column(1)):
+                ids = list(coder.encode(block))
+                right = [[coder.decode(x) == t.encode() for x, t in zip(ids, block)]] if check else []
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(block)), pa.array(coder.encode(block), pa.binary())],
-                    ["row", "ids"])
+                    [batch.column(0).slice(start, len(block)), pa.array(ids, pa.binary()), *map(pa.array, right)], names)
                 start += len(block)
 
-    return rows.mapInArrow(run, rows.select("row", F.lit(b"").alias("ids")).schema)
+    names = ["row", "ids", *["decodes"][:check]]
+    return rows.mapInArrow(run, rows.select("row", F.lit(b"").alias("ids"), F.lit(True).alias("decodes")).select(names).schema)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:

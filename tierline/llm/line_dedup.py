@@ -9,9 +9,6 @@ matched, then the second ones, and so on.  Each run of aligned lines is a common
 block and goes from the later document.  A line makes at most two pairs per holder,
 however many documents have it.
 
-A line in more than ``RARE`` documents is boilerplate.  It stays with its first
-holder and goes from all others, also where an alignment leaves it out.
-
 Lines of fewer than ``LONG`` words say little by themselves.  They pair nothing
 and go only as part of a block with a longer line.
 """
@@ -28,10 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.text import pack, words
+from tierline.llm.text import pack, slices, words
 from tierline.session import Scratch
 
-RARE = 100
 LONG = 5
 
 
@@ -162,20 +158,16 @@ def repeated_lines(docs: DataFrame, id: str, text: str, scratch: Scratch) -> Dat
         F.col(f"`{id}`").alias("id"), line_hashes(F.col(f"`{text}`")).alias("lines")).dropDuplicates(["id"]), "lines")
     # The hash of all lines stands behind them like one more line, which only copies of the whole text share.
     whole = F.when(F.exists("lines", lambda line: line % 2 != 0), F.xxhash64("lines").bitwiseOR(1)).otherwise(0)
-    single = lines.select("id", F.size("lines").alias("size"), F.posexplode(F.concat("lines", F.array(whole)))
-                          .alias("at", "line")).where("line % 2 <> 0")
-    holders = scratch.keep(single.select("id", "line").distinct().groupBy("line")
+    single = lines.select("id", F.explode(F.concat("lines", F.array(whole))).alias("line")).where("line % 2 <> 0").distinct()
+    holders = scratch.keep(single.groupBy("line")
                            .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "holders")
     shared = scratch.keep(single.join(holders, "line"), "shared")
     pairs = (shared.where("id > first").select("id", "first")
-             .unionByName(nearest_holders(shared.where("n > 2").select("line", "id").distinct(), scratch)).distinct())
-    aligned = (pairs.join(lines.withColumnRenamed("lines", "later"), "id")
-               .join(lines.select(F.col("id").alias("first"), F.col("lines").alias("earlier")), "first")
-               .select("id", "earlier", "later").mapInArrow(_blocks, "id bigint, gone array<int>")
-               .select("id", F.explode("gone").alias("at")))
-    boilerplate = shared.where((F.col("n") > RARE) & (F.col("id") > F.col("first")) & (F.col("at") < F.col("size"))
-                               ).select("id", "at")
-    return aligned.unionByName(boilerplate).groupBy("id").agg(F.collect_set("at").alias("gone"))
+             .unionByName(nearest_holders(shared.where("n > 2").select("line", "id"), scratch)).distinct())
+    return (pairs.join(lines.withColumnRenamed("lines", "later"), "id")
+            .join(lines.select(F.col("id").alias("first"), F.col("lines").alias("earlier")), "first")
+            .select("id", "earlier", "later").mapInArrow(_blocks, "id bigint, gone array<int>")
+            .select("id", F.explode("gone").alias("at")).groupBy("id").agg(F.collect_set("at").alias("gone")))
 
 
 def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text",
@@ -192,7 +184,7 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
             .join(gone.hint("shuffle_hash"), F.col("_id") == F.col("id"), "left").select("row", "_text", "gone"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "_text"):
             counts, removed, kept = [], [], []
             for value, places in zip(batch.column("_text"), batch.column("gone")):
                 split = (value.as_py() or "").split("\n")
