@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators import replay
 from tierline.operators.ordering import ordered_positions
-from tierline.sources.sinks import is_complete, write_staged
+from tierline.sources.sinks import finish_writes, write_staged
 from tierline.streaming import batches as sb
 
 FACT = ("data_source string, commission_year int, commission_month int, revenue_date date, "
@@ -47,7 +47,7 @@ def test_staged_write_replaces_whole_table(spark):
     write_staged(second, target, ["data_source", "commission_year"])
     assert [tuple(r) for r in spark.read.parquet(target).select("v", "data_source").collect()] \
         == [(3, "a")]
-    assert is_complete(spark, f"{target}._staging")
+    assert finish_writes(spark, target) == 0
     # Partition mode leaves partitions that are not in the new rows alone.
     third = spark.createDataFrame([("b", 2025, 9)], "data_source string, commission_year int, "
                                   "v int")

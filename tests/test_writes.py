@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierline.functions import numbers, text
+from tierline.operators import replay
 from tierline.plans import batches, commission, dimensions, history, performance
+from tierline.sources import sinks
 
 
 @pytest.fixture
@@ -66,6 +68,75 @@ def test_merging_twice_gives_the_same_table(spark, base):
         assert rows(spark.read.parquet(path).select(*names)) == merged
 
 
+ROWS = "data_source string, commission_year int, v int"
+
+
+@pytest.mark.parametrize("stop", ["rows", "journal", "table", "emptied"])
+def test_a_stop_at_any_point_loses_nothing(spark, tmp_path, monkeypatch, stop):
+    """The write stops after the named step; the next one finds the table as it was, or finishes it."""
+    target, columns = str(tmp_path / "facts"), ["data_source", "commission_year"]
+    old = spark.createDataFrame([("a", 2024, 1), ("b", 2024, 2), ("c", 2024, 3)], ROWS)
+    sinks.write_staged(old, target, columns)
+    new = spark.createDataFrame([("a", 2024, 10)], ROWS)
+    touched = spark.createDataFrame([("a", 2024), ("b", 2024)], "data_source string, commission_year int")
+
+    def values():
+        return sorted(r.v for r in spark.read.parquet(target).collect())
+
+    def fail(*_):
+        raise InterruptedError
+    carry_out = sinks._carry_out
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        if stop == "rows":
+            patch.setattr(sinks.json, "dumps", fail)
+        elif stop == "journal":
+            patch.setattr(sinks, "_carry_out", fail)
+        else:
+            def partly(spark, run, target):
+                rows = spark.read.parquet(f"{run}/rows").where("v < 0" if stop == "table" else "true")
+                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(target)
+                fail()
+            patch.setattr(sinks, "_carry_out", partly)
+        sinks.write_staged(new, target, columns, "partitions", touched)
+    assert sinks._carry_out is carry_out
+    assert sinks.finish_writes(spark, target) == (stop != "rows")
+    assert values() == ([1, 2, 3] if stop == "rows" else [3, 10])
+    sinks.write_staged(spark.createDataFrame([("c", 2025, 5)], ROWS), target, columns, "partitions")
+    assert sinks.finish_writes(spark, target) == 0 and 5 in values() and 3 in values()
+
+
+def test_merging_rewrites_only_what_changes(spark, base):
+    path = f"{base}/fact_lines.parquet"
+    merged = rows(batches.merge_incoming_batches(spark, base))
+    batches.merge_incoming_batches(spark, base, out=path, overwrite=True)
+    incoming = spark.read.parquet(f"{base}/incoming_lines.parquet")
+    source = incoming.first().data_source
+    shutil.copytree(path, f"{base}/one/fact_lines.parquet")
+    incoming.where(F.col("data_source") == source).write.parquet(f"{base}/one/incoming_lines.parquet")
+    before = set(spark.read.parquet(f"{base}/one/fact_lines.parquet").where(F.col("data_source") != source).inputFiles())
+    out = batches.merge_incoming_batches(spark, f"{base}/one", out=f"{base}/one/fact_lines.parquet", overwrite=True)
+    assert rows(out) == merged
+    others = {f for f in before if f"data_source={source}/" not in f}
+    assert others and others <= set(out.inputFiles())
+
+
+def test_only_cleared_batches_load(spark, base):
+    decided = batches.batch_load_decisions(spark, base).collect()
+    confirmed = [r.batch_id for r in decided if r.decision == "confirm"][::2]
+    may = {r.batch_id for r in decided if r.decision == "load"} | set(confirmed)
+    names = [*batches.FACT_COLUMNS, "batch_id"]
+    incoming = spark.read.parquet(f"{base}/incoming_lines.parquet")
+    expected = rows(replay.merge_batches(spark.read.parquet(f"{base}/fact_lines.parquet"),
+                                         incoming.where(F.col("batch_id").isin(list(may)))).select(*names))
+    assert rows(batches.load_cleared_batches(spark, base, confirmed).select(*names)) == expected
+    path, held = f"{base}/fact_lines.parquet", f"{base}/held"
+    loaded = batches.load_cleared_batches(spark, base, confirmed, out=path, held=held)
+    assert rows(loaded.select(*names)) == expected
+    aside = {(r.batch_id, r.decision) for r in spark.read.parquet(held).collect()}
+    assert aside == {(r.batch_id, r.decision) for r in decided if r.batch_id not in may}
+    assert rows(commission.stamp_tier2_periods(spark, base)) == rows(loaded.select(*batches.FACT_COLUMNS, "tier2_period"))
+
+
 def test_jobs_see_tables_that_another_process_changed(spark, base):
     jobs = [batches.merge_incoming_batches, commission.stamp_tier2_periods, history.vendor_sales_history]
     for job in jobs:

@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.functions.dates import period_label
 from tierline.functions.text import line_key
 from tierline.operators.joins import sized_broadcast
 from tierline.operators.pricing import price_lines
@@ -89,6 +90,37 @@ def with_crossing(monthly: DataFrame, thresholds: DataFrame, group: list[str] =
     return df.withColumn("cross_month", F.min(F.when(reached, F.col(MONTH))).over(whole))
 
 
+def with_tier2_period(lines: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Lines with ``tier2_period``: their group's crossing month 'YYYY-MM' from that month on, else null."""
+    k = sized_broadcast(crossing_months(lines, thresholds).filter(F.col("cross_month").isNotNull()).select(
+        F.col("sales_rep").alias("_rep"), F.col("product_line").alias("_line"), F.col("commission_year").alias("_year"),
+        "cross_month"))
+    joined = lines.join(k, (F.col("sales_rep") == F.col("_rep")) & (line_key("product_line") == F.col("_line"))
+                        & (F.col("commission_year") == F.col("_year")), "left")
+    stamp = F.when(F.col(MONTH) >= F.col("cross_month"), period_label("commission_year", "cross_month"))
+    return joined.select(*lines.columns, stamp.alias("tier2_period"))
+
+
+def itemise_payouts(lines: DataFrame, rates: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """What each line earned, in which month: up to two rows, ``part`` 'tier 1' and 'tier 2' or 'catch-up'.
+
+    A tier-2 difference from before the crossing month is paid in that month, as a
+    catch-up.  Per group and ``paid_month`` the amounts add up to the tiered payout.
+    """
+    k = sized_broadcast(crossing_months(lines, thresholds).select(*GROUP, "cross_month").where("cross_month is not null"))
+    priced = price_lines(grouped_lines(lines), rates).join(k, GROUP, "left")
+    month, cross = F.col(MONTH), F.col("cross_month")
+
+    def item(part, amount: str, paid) -> Column:
+        return F.struct(part.alias("part"), F.col(amount).alias("amount"), paid.alias("paid_month"))
+    items = F.array_compact(F.array(
+        F.when(F.col("tier1_amount").isNotNull(), item(F.lit("tier 1"), "tier1_amount", month)),
+        F.when(cross.isNotNull() & F.col("tier2_diff").isNotNull(),
+               item(F.when(month >= cross, "tier 2").otherwise("catch-up"), "tier2_diff", F.greatest(month, cross)))))
+    return priced.withColumn("_item", F.explode(items)).select(
+        *GROUP, "_item.paid_month", "_item.part", "_item.amount", MONTH, *[c for c in lines.columns if c not in [*GROUP, MONTH]])
+
+
 def tiered_payout(lines: DataFrame, rates: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Monthly payout per group with the retroactive tier-2 catch-up.
 

@@ -253,6 +253,12 @@ FROM params p LEFT JOIN payout x
 
 # ---------------------------------------------------------------- tier-2 stamps and notices
 
+def itemised_payouts(spark: SparkSession, base: str) -> DataFrame:
+    """Which sale earned which amount in which month, the tier-2 catch-up included."""
+    t = Tables(spark, base)
+    return tiers.itemise_payouts(t.facts(), t.rates, t.thresholds)
+
+
 def stamp_tier2_periods(spark: SparkSession, base: str) -> DataFrame:
     """Every fact line with its group's crossing period 'YYYY-MM' from the crossing month on.
 

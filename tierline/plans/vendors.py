@@ -112,8 +112,11 @@ def _out(df: DataFrame, files: DataFrame, cols: list) -> DataFrame:
 
 # ---------------------------------------------------------------- layouts
 
-def clean_cygnus(files: DataFrame, cells: DataFrame, territories: DataFrame) -> DataFrame:
-    """Cygnus: drop blank and total rows, fill the invoice/customer block down, look up the rep."""
+def clean_cygnus(files: DataFrame, cells: DataFrame, territories: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Cygnus: drop blank and total rows, fill the invoice/customer block down, look up the rep.
+
+    ``more`` names further cells to carry along as trimmed text.
+    """
     fill = ["Invoice", "Sales Rep", "Cust. ID", "Cust- Name", "Name", "Address", "City", "State"]
     d = layout_body(files, cells, "cygnus", REQUIRED_COLUMNS["cygnus"])
     first = F.try_element_at("cells", F.lit(1))
@@ -127,14 +130,17 @@ def clean_cygnus(files: DataFrame, cells: DataFrame, territories: DataFrame) ->
                  parse_money("invoice_total").alias("invoice_total"),
                  parse_money("total_rep_due").alias("total_rep_due"),
                  parse_percent("rep_pct", divide=False, decimal_comma=True, scale=4)
-                 .alias("rep_percent"))
+                 .alias("rep_percent"), *[trim_ws(c).alias(c) for c in more])
     d = attribution.assign_rep(d, territories, "customer_name", source="Cygnus")
     return _out(d, files, ["invoice", "customer_name", "revenue_date", "invoice_total",
-                           "total_rep_due", "rep_percent", "sales_rep"])
+                           "total_rep_due", "rep_percent", "sales_rep", *more])
+
 
+def clean_logiquip(files: DataFrame, cells: DataFrame, territories: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Logiquip: fill down, drop rows without a rate, fill down again, dated rep lookup.
 
-def clean_logiquip(files: DataFrame, cells: DataFrame, territories: DataFrame) -> DataFrame:
-    """Logiquip: fill down, drop rows without a rate, fill down again, dated rep lookup."""
+    ``more`` names further cells to carry along, filled down among the rows that are left and trimmed.
+    """
     d = layout_body(files, cells, "logiquip", REQUIRED_COLUMNS["logiquip"])
     d = d.filter(~grid.all_blank()).filter(~grid.contains_ci("doc_num", "total"))
     d = grid.forward_fill(d, ["customer", "ship_to_zip"])
@@ -142,16 +148,17 @@ def clean_logiquip(files: DataFrame, cells: DataFrame, territories: DataFrame) -
     d = grid.forward_fill(d, ["revenue_date"])
     d = d.withColumn("comm_rate_v", parse_percent("comm_rate", divide=True, decimal_comma=True))
     d = d.filter(F.col("comm_rate_v").isNotNull())
-    d = grid.forward_fill(d, ["customer", "ship_to_zip", "doc_num"])
+    d = grid.forward_fill(d, ["customer", "ship_to_zip", "doc_num", *more])
     zip_ = normalize_id("ship_to_zip", strip_zeros=True)
     d = d.select("file_id", "row_no", "doc_num", "customer", zip_.alias("ship_to_zip"),
                  "revenue_date", F.col("comm_rate_v").alias("comm_rate"),
-                 parse_money("doc_amt").alias("doc_amt"), parse_money("comm_amt").alias("comm_amt"))
+                 parse_money("doc_amt").alias("doc_amt"), parse_money("comm_amt").alias("comm_amt"),
+                 *[trim_ws(c).alias(c) for c in more])
     d = d.withColumn("stepping_stone", F.concat("ship_to_zip", F.lit("; "), "customer"))
     d = attribution.assign_rep_by_date(d, territories, "stepping_stone", "revenue_date",
                                        source="Logiquip")
     return _out(d, files, ["doc_num", "customer", "ship_to_zip", "stepping_stone",
-                           "revenue_date", "comm_rate", "doc_amt", "comm_amt", "sales_rep"])
+                           "revenue_date", "comm_rate", "doc_amt", "comm_amt", "sales_rep", *more])
 
 
 def clean_chemence(files: DataFrame, cells: DataFrame, territories: DataFrame) -> DataFrame:
