@@ -34,7 +34,7 @@ SIZES, PARTS = 6, 32
 TELLING = 16
 TERM = re.compile(r"\w+")
 # Different terms a task counts before it hands its counts on.
-HELD = 500_000
+HELD = 200_000
 
 
 def terms(text: str | None) -> set[str]:
@@ -110,7 +110,8 @@ class Fingerprinter:
 
 
 @lru_cache(maxsize=1)
-def _fingerprinter(lexicon: tuple[str, ...]) -> Fingerprinter:
+def fingerprinter(lexicon: tuple[str, ...]) -> Fingerprinter:
+    """A worker's one fingerprinter, for functions that run over batches of texts."""
     return Fingerprinter(list(lexicon))
 
 
@@ -123,7 +124,7 @@ def with_fingerprints(docs: DataFrame, lexicon: list[str], texts: dict[str, str]
     rows = pack(docs, keep, **{new: F.col(f"`{old}`") for old, new in texts.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maker = _fingerprinter(shared.value)
+        maker = fingerprinter(shared.value)
         for batch in batches:
             made = [pa.array([maker.fingerprint(t.as_py()) for t in column], pa.string()) for column in batch.columns[1:]]
             yield pa.RecordBatch.from_arrays([batch.column(0), *made], ["row", *texts.values()])
