@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tierline.llm.text import pack
+from tierline.session import Scratch
 
 # Base-2 logarithms of (texts / texts with the term) between which a term counts.
 LEAST_IDF, MOST_IDF = 3, 10
@@ -34,7 +35,7 @@ SIZES, PARTS = 6, 32
 TELLING = 16
 TERM = re.compile(r"\w+")
 # Different terms a task counts before it hands its counts on.
-HELD = 200_000
+HELD = 500_000
 
 
 def terms(text: str | None) -> set[str]:
@@ -64,7 +65,11 @@ def lexicon(docs: DataFrame, text: str = "text") -> list[str]:
     counts = docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(run, "term string, n bigint").groupBy("term").agg(
         F.sum("n").alias("n"))
     kept = counts.where((F.col("n") * 2 ** LEAST_IDF <= total) & (F.col("n") * 2 ** MOST_IDF > total)).select("term")
-    return sorted(kept.toArrow().column(0).to_pylist())
+    # Stored, so that what was shuffled for the counts is freed before the texts are read again.
+    scratch = Scratch(docs.sparkSession, "lexicon")
+    found = sorted(scratch.keep(kept, "terms").toArrow().column(0).to_pylist())
+    scratch.close()
+    return found
 
 
 class Fingerprinter:
