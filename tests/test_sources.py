@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions import month_name, month_number, title_label
 from tierline.operators.grid import stack_page_tables
-from tierline.sources.workbooks import read_workbooks
+from tierline.sources.workbooks import decode_workbook, read_workbooks
 
 # A minimal workbook, written by hand for the test: shared strings, an inline
 # string, a skipped cell, a date-styled serial number and a skipped row.
@@ -38,10 +38,10 @@ SHEET = """<?xml version="1.0" encoding="UTF-8"?>
 </sheetData></worksheet>"""
 
 
-def make_workbook(path: str) -> None:
+def make_workbook(path: str, workbook: str = WORKBOOK) -> None:
     with zipfile.ZipFile(path, "w") as z:
         z.writestr("[Content_Types].xml", CONTENT_TYPES)
-        z.writestr("xl/workbook.xml", WORKBOOK)
+        z.writestr("xl/workbook.xml", workbook)
         z.writestr("xl/_rels/workbook.xml.rels", RELS)
         z.writestr("xl/sharedStrings.xml", STRINGS)
         z.writestr("xl/styles.xml", STYLES)
@@ -61,6 +61,12 @@ def test_read_workbooks(spark):
     assert [(r.row_no, r.readable) for r in bad] == [(None, False)]
 
 
+def test_dates_counted_from_1904(tmp_path):
+    path = tmp_path / "book.xlsx"
+    make_workbook(str(path), WORKBOOK.replace("<sheets>", '<workbookPr date1904="1"/><sheets>'))
+    assert decode_workbook("f", path.read_bytes())[2][2][3] == "2029-04-02"  # 1,462 days after the same number from 1900
+
+
 def test_stack_page_tables(spark):
     pages = spark.createDataFrame([
         ("d", 2, 1, 1, ["b", None, "2"]),

@@ -94,9 +94,15 @@ def _first_sheet(z: zipfile.ZipFile) -> str:
     raise ValueError("first sheet not found")
 
 
-def _serial_to_text(v: str) -> str:
+def _first_day(z: zipfile.ZipFile) -> int:
+    """The serial number of the day that the workbook counts as 0: 1 January 1904 in some, else 0."""
+    settings = ET.parse(z.open("xl/workbook.xml")).getroot().find("m:workbookPr", _NS)
+    return 1462 if settings is not None and settings.get("date1904") in ("1", "true") else 0
+
+
+def _serial_to_text(v: str, first_day: int) -> str:
     """A date-formatted number as ISO text, with the time unless it is midnight."""
-    seconds = round(float(v) * 86_400)
+    seconds = round((float(v) + first_day) * 86_400)
     if seconds < 60 * 86_400:  # serial numbers count a 29 February 1900 that never was
         seconds += 86_400
     when = _EPOCH + dt.timedelta(seconds=seconds)
@@ -110,7 +116,7 @@ def _number_to_text(v: str) -> str:
     return "0" if text == "-0" else text
 
 
-def _value(c: ET.Element, strings: list[str], dates: set[int]) -> str | None:
+def _value(c: ET.Element, strings: list[str], dates: set[int], first_day: int) -> str | None:
     kind, v = c.get("t"), c.find("m:v", _NS)
     if kind == "inlineStr":
         found = c.find("m:is", _NS)
@@ -123,13 +129,13 @@ def _value(c: ET.Element, strings: list[str], dates: set[int]) -> str | None:
         return "TRUE" if v.text == "1" else "FALSE"
     if kind in ("str", "d"):
         return v.text
-    return _serial_to_text(v.text) if int(c.get("s", "0")) in dates else _number_to_text(v.text)
+    return _serial_to_text(v.text, first_day) if int(c.get("s", "0")) in dates else _number_to_text(v.text)
 
 
 def _sheet_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
     """(row number, cells) of the first sheet, up to the last row with a value."""
     z = zipfile.ZipFile(io.BytesIO(content))
-    strings, dates = _shared_strings(z), _date_styles(z)
+    strings, dates, first_day = _shared_strings(z), _date_styles(z), _first_day(z)
     out: list[tuple[int, list[str | None]]] = []
     number = 0
     for _, row in ET.iterparse(z.open(_first_sheet(z))):
@@ -140,7 +146,7 @@ def _sheet_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
         place = 0
         for c in row.findall("m:c", _NS):
             place = _col_index(c.get("r", "")) or place + 1
-            if (value := _value(c, strings, dates)) is not None:
+            if (value := _value(c, strings, dates, first_day)) is not None:
                 cells[place] = value
         if cells:
             out += [(k, []) for k in range(len(out) + 1, number)]
