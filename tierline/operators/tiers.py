@@ -128,7 +128,14 @@ def tiered_payout(lines: DataFrame, rates: DataFrame, thresholds: DataFrame) ->
     ``threshold``, ``crossed``, ``payout`` plus the month's ``tier1_amount``,
     ``tier2_diff`` and ``cross_month`` for callers that need them.
     """
-    base = monthly_commission_base(lines, rates).withColumnRenamed("sales_actual", "sales")
+    return monthly_payouts(monthly_commission_base(lines, rates).withColumnRenamed("sales_actual", "sales"), thresholds)
+
+
+def monthly_payouts(base: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The payout rule on rows of one group and month, with ``sales``, ``tier1_amount``, ``tier2_diff`` and ``lines``.
+
+    A month without lines has nulls there and gets no payout; further columns are kept.
+    """
     df = with_crossing(base, thresholds)
     run = Window.partitionBy(*GROUP).orderBy(MONTH).rowsBetween(Window.unboundedPreceding,
                                                                 Window.currentRow)
@@ -141,7 +148,8 @@ def tiered_payout(lines: DataFrame, rates: DataFrame, thresholds: DataFrame) ->
     return df.select(*GROUP, MONTH, "sales", "ytd_sales", "threshold",
                      F.coalesce(m >= k, F.lit(False)).alias("crossed"),
                      payout.cast(SUM).alias("payout"),
-                     "tier1_amount", "tier2_diff", "cross_month", "lines")
+                     "tier1_amount", "tier2_diff", "cross_month", "lines",
+                     *[c for c in base.columns if c not in [*GROUP, MONTH, "sales", "tier1_amount", "tier2_diff", "lines"]])
 
 
 def crossing_months(lines: DataFrame, thresholds: DataFrame,

@@ -2,21 +2,21 @@
 
 Sales and revenue follow the **revenue** month of each line, payouts the
 **commission** month, and objectives their plan month.  Each side is first
-aggregated to one row per month (or per rep, line, year and month), then all
-sides are joined onto a twelve-month spine, so the joins only ever touch
-aggregated rows.
+aggregated to one row per month.  For one scope, all sides are then joined onto a
+twelve-month spine; for all scopes at once, they are summed into one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.formatting import attainment
 from tierline.functions.text import line_key
 from tierline.operators import tiers
+from tierline.operators.pricing import price_lines
 from tierline.operators.reshape import MONTH_COLS, pivot_months, sum_months, transpose_metrics
 from tierline.plans.sqltext import PAYOUT_CTE, PRICED_CTE, THRESHOLD_CTE, key_sql
 from tierline.sources.sinks import replace_partition
@@ -203,23 +203,34 @@ def performance_all_scopes(spark: SparkSession, base: str) -> DataFrame:
     """
     facts, rates, thresholds, objectives = _dashboard_inputs(spark, base)
     keys = ["sales_rep", "product_line", "year", "month"]
-    g = tiers.grouped_lines(facts)
-    sales = (g.filter(F.col("revenue_date").isNotNull())
-             .groupBy("sales_rep", "product_line",
-                      F.year("revenue_date").alias("year"), F.month("revenue_date").alias("month"))
-             .agg(_sum0("sales_actual").alias("sales"), _sum0("rev_actual").alias("revenue")))
-    obj = (objectives.withColumn("product_line", line_key("product_line"))
-           .groupBy(*keys).agg(_sum0("objective").alias("objective")))
-    pay = (tiers.tiered_payout(facts, rates, thresholds)
-           .groupBy("sales_rep", "product_line", F.col("commission_year").alias("year"),
-                    F.col(tiers.MONTH).alias("month"))
-           .agg(_sum0("payout").alias("payout")))
-    triples = (sales.select("sales_rep", "product_line", "year")
-               .union(obj.select("sales_rep", "product_line", "year"))
-               .union(pay.select("sales_rep", "product_line", "year"))
-               .distinct())
-    spine = triples.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-    df = (spine.join(sales, keys, "left").join(obj, keys, "left").join(pay, keys, "left"))
+    # Each line counts in its revenue month and in its commission month, so one grouping serves both.
+    priced = price_lines(tiers.grouped_lines(facts), rates)
+
+    def axis(year: Column, month: Column, paid: bool) -> Column:
+        return F.struct(year.alias("commission_year"), month.alias(tiers.MONTH), F.lit(paid).alias("paid"))
+    lines = priced.withColumn("_axis", F.explode(F.array(
+        axis(F.year("revenue_date"), F.month("revenue_date"), False),
+        axis(F.col("commission_year"), F.col(tiers.MONTH), True)))).select(
+            "sales_rep", "product_line", "_axis.*", "sales_actual", "rev_actual", "tier1_amount", "tier2_diff")
+
+    def total(c: str, paid: bool) -> Column:
+        return F.sum(F.when(F.col("paid") == paid, F.coalesce(c, F.lit(0)))).cast(SUM)
+    months = lines.where("commission_year is not null").groupBy(*tiers.GROUP, tiers.MONTH).agg(
+        total("sales_actual", True).alias("sales"), total("tier1_amount", True).alias("tier1_amount"),
+        total("tier2_diff", True).alias("tier2_diff"), F.count_if("paid").alias("lines"),
+        total("sales_actual", False).alias("sold"), total("rev_actual", False).alias("revenue"))
+    measures = ["sales", "revenue", "payout", "objective"]
+    none = F.lit(None).cast(SUM)
+    done = tiers.monthly_payouts(months, thresholds).select(
+        "sales_rep", "product_line", F.col("commission_year").alias("year"), F.col(tiers.MONTH).alias("month"),
+        F.col("sold").alias("sales"), "revenue", "payout", none.alias("objective"))
+    planned = objectives.where("sales_rep is not null and year is not null").select(
+        "sales_rep", line_key("product_line").alias("product_line"), "year", "month",
+        *[none.alias(c) for c in measures[:3]], F.col("objective").cast(SUM).alias("objective"))
+    # Every month of a year gets a row, with the sums of what falls into it.
+    spread = done.unionByName(planned).withColumn("_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    df = spread.groupBy(*keys[:3], F.col("_month").alias("month")).agg(
+        *[F.sum(F.when(F.col("month") == F.col("_month"), F.col(c))).alias(c) for c in measures])
     return _finish(df).select(*keys, "sales", "objective", "attainment", "revenue", "payout",
                               "margin")
 

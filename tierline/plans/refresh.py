@@ -78,8 +78,8 @@ def history_by_state_and_contract(spark: SparkSession, base: str, reps: Sequence
     t, scratch = Tables(spark, base), Scratch(spark, "history")
     cells = grid.cells_by_layout(t.statement_cells, t.statement_files, scratch)
     none = F.lit(None).cast("string")
-    cygnus = vendors.clean_cygnus(t.statement_files, cells, t.territories, more=("state",)).withColumn("contract", none)
-    logiquip = vendors.clean_logiquip(t.statement_files, cells, t.territories, more=("contract",)).withColumn("state", none)
+    cygnus = vendors.clean_cygnus(t.statement_files, cells, t.territories, more=(*vendors.hashed_cells("cygnus"), "state")).withColumn("contract", none)
+    logiquip = vendors.clean_logiquip(t.statement_files, cells, t.territories, more=(*vendors.hashed_cells("logiquip"), "contract")).withColumn("state", none)
     lines = scratch.keep(reduce(DataFrame.unionByName, [
         statements.harmonise_layout(df, layout, keep=["state", "contract"])
         for layout, df in (("cygnus", cygnus), ("logiquip", logiquip))]), "lines")

@@ -72,6 +72,12 @@ REQUIRED_COLUMNS = {
                      "Sum of Net Sales Amount", "Sum of Comm $"],
 }
 
+# Printed cells that a line's row hash needs beside the cleaned columns.
+HASHED_CELLS = {
+    "cygnus": ["SKU", "Inv Date", "Due Date"], "logiquip": ["PO Number"], "chemence": ["Part #"],
+    "inspektor": ["Item: Name", "Description"], "novo": ["Item Code"], "sunoptic": ["Item ID"], "summit_sheet": ["Item"],
+}
+
 # QuickBooks company name of internal transfers, which are not sales.
 INTERNAL_TRANSFER_CUSTOMER = "Agency Transfers Customer"
 # Ternio's flat commission rate on payments.
@@ -87,6 +93,15 @@ def _key(name: str) -> str:
     return "_".join(words)
 
 
+def hashed_cells(layout: str) -> tuple[str, ...]:
+    """Column names of the layout's printed cells that only the row hash needs."""
+    return tuple(_key(name) for name in HASHED_CELLS.get(layout, ()))
+
+
+def _trimmed(names: tuple[str, ...]) -> list:
+    return [trim_ws(name).alias(name) for name in names]
+
+
 def validate_columns(files: DataFrame, cells: DataFrame) -> DataFrame:
     """(file_id, layout, missing_column) per file and required header name it lacks."""
     checked = {k: v for k, v in HEADER_ROWS.items() if k in REQUIRED_COLUMNS}
@@ -130,7 +145,7 @@ def clean_cygnus(files: DataFrame, cells: DataFrame, territories: DataFrame, mor
                  parse_money("invoice_total").alias("invoice_total"),
                  parse_money("total_rep_due").alias("total_rep_due"),
                  parse_percent("rep_pct", divide=False, decimal_comma=True, scale=4)
-                 .alias("rep_percent"), *[trim_ws(c).alias(c) for c in more])
+                 .alias("rep_percent"), *_trimmed(more))
     d = attribution.assign_rep(d, territories, "customer_name", source="Cygnus")
     return _out(d, files, ["invoice", "customer_name", "revenue_date", "invoice_total",
                            "total_rep_due", "rep_percent", "sales_rep", *more])
@@ -153,7 +168,7 @@ def clean_logiquip(files: DataFrame, cells: DataFrame, territories: DataFrame, m
     d = d.select("file_id", "row_no", "doc_num", "customer", zip_.alias("ship_to_zip"),
                  "revenue_date", F.col("comm_rate_v").alias("comm_rate"),
                  parse_money("doc_amt").alias("doc_amt"), parse_money("comm_amt").alias("comm_amt"),
-                 *[trim_ws(c).alias(c) for c in more])
+                 *_trimmed(more))
     d = d.withColumn("stepping_stone", F.concat("ship_to_zip", F.lit("; "), "customer"))
     d = attribution.assign_rep_by_date(d, territories, "stepping_stone", "revenue_date",
                                        source="Logiquip")
@@ -161,7 +176,7 @@ def clean_logiquip(files: DataFrame, cells: DataFrame, territories: DataFrame, m
                            "revenue_date", "comm_rate", "doc_amt", "comm_amt", "sales_rep", *more])
 
 
-def clean_chemence(files: DataFrame, cells: DataFrame, territories: DataFrame) -> DataFrame:
+def clean_chemence(files: DataFrame, cells: DataFrame, territories: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Chemence: numbers default to 0, derived commission percent, rep by Source ID."""
     d = layout_body(files, cells, "chemence", REQUIRED_COLUMNS["chemence"])
     d = d.filter(~grid.all_blank())
@@ -174,16 +189,16 @@ def clean_chemence(files: DataFrame, cells: DataFrame, territories: DataFrame) -
                  normalize_id("zip", strip_zeros=True).alias("zip"),
                  parse_date("invoice_date", ISO_OR_US).alias("revenue_date"),
                  parse_money("qty_shipped", default=0).alias("qty_shipped"),
-                 sales.alias("sales_total"), comm.alias("commission"))
+                 sales.alias("sales_total"), comm.alias("commission"), *_trimmed(more))
     pct = F.when(F.col("sales_total") == 0, F.lit(0)).otherwise(
         F.round(F.col("commission") / F.col("sales_total"), 2))
     d = d.withColumn("comm_pct", pct.cast("decimal(15,2)"))
     d = attribution.assign_rep(d, territories, "source_id", source="Chemence", field="Source ID")
     return _out(d, files, ["source_id", "account_number", "account_name", "zip", "revenue_date",
-                           "qty_shipped", "sales_total", "commission", "comm_pct", "sales_rep"])
+                           "qty_shipped", "sales_total", "commission", "comm_pct", "sales_rep", *more])
 
 
-def clean_inspektor(files: DataFrame, cells: DataFrame) -> DataFrame:
+def clean_inspektor(files: DataFrame, cells: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """InspeKtor: the Name column is the rep; one unparsable date fails the whole file."""
     d = layout_body(files, cells, "inspektor", REQUIRED_COLUMNS["inspektor"])
     d = d.withColumn("sales_rep", collapse_ws("name")).filter(~is_blank("sales_rep"))
@@ -196,9 +211,9 @@ def clean_inspektor(files: DataFrame, cells: DataFrame) -> DataFrame:
                  parse_number("quantity").alias("quantity"),
                  parse_money("total").alias("total"),
                  parse_percent("commission_pct", divide=True).alias("commission_pct"),
-                 parse_money("formula").alias("formula"))
+                 parse_money("formula").alias("formula"), *_trimmed(more))
     return _out(d, files, ["sales_rep", "revenue_date", "customer_project", "quantity", "total",
-                           "commission_pct", "formula"])
+                           "commission_pct", "formula", *more])
 
 
 def inspektor_bad_dates(files: DataFrame, cells: DataFrame) -> DataFrame:
@@ -209,7 +224,7 @@ def inspektor_bad_dates(files: DataFrame, cells: DataFrame) -> DataFrame:
     return d.filter(bad).groupBy("file_id").agg(F.count("*").alias("lines"))
 
 
-def clean_novo(files: DataFrame, cells: DataFrame, territories: DataFrame) -> DataFrame:
+def clean_novo(files: DataFrame, cells: DataFrame, territories: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Novo: every row kept, ids as text, mixed percent forms, rep by customer number."""
     d = layout_body(files, cells, "novo", REQUIRED_COLUMNS["novo"])
     d = d.select("file_id", "row_no",
@@ -218,11 +233,11 @@ def clean_novo(files: DataFrame, cells: DataFrame, territories: DataFrame) -> Da
                  parse_date("invoice_date", ISO_OR_US).alias("revenue_date"),
                  parse_money("extension", default=0).alias("extension"),
                  parse_percent_auto("commission_percentage").alias("commission_percentage"),
-                 parse_money("commission_amount", default=0).alias("commission_amount"))
+                 parse_money("commission_amount", default=0).alias("commission_amount"), *_trimmed(more))
     d = attribution.assign_rep(d, territories, "customer_number", source="NOVO DIRECT",
                                field="Customer Number")
     return _out(d, files, ["customer_number", "invoice_number", "revenue_date", "extension",
-                           "commission_percentage", "commission_amount", "sales_rep"])
+                           "commission_percentage", "commission_amount", "sales_rep", *more])
 
 
 def clean_quickbooks(files: DataFrame, cells: DataFrame, service_map: DataFrame,
@@ -257,7 +272,7 @@ def clean_quickbooks(files: DataFrame, cells: DataFrame, service_map: DataFrame,
 SUNOPTIC_KEY_SPAN = REQUIRED_COLUMNS["sunoptic"][:15]
 
 
-def clean_sunoptic(files: DataFrame, cells: DataFrame, territories: DataFrame) -> DataFrame:
+def clean_sunoptic(files: DataFrame, cells: DataFrame, territories: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Sunoptic: the territory lookup by customer id replaces the rep printed in the file."""
     d = layout_body(files, cells, "sunoptic", REQUIRED_COLUMNS["sunoptic"])
     span_blank = F.coalesce(*[F.col(_key(c)) for c in SUNOPTIC_KEY_SPAN]).isNull()
@@ -270,10 +285,10 @@ def clean_sunoptic(files: DataFrame, cells: DataFrame, territories: DataFrame) -
                  parse_number("ship_qty").alias("ship_qty"),
                  parse_money("line_amount").alias("line_amount"),
                  parse_percent("commission_pct", divide=False, scale=4).alias("commission_pct"),
-                 parse_money("commission_usd").alias("commission_amount"))
+                 parse_money("commission_usd").alias("commission_amount"), *_trimmed(more))
     d = attribution.assign_rep(d, territories, "customer_id", source="Sunoptics", trim_key=True)
     return _out(d, files, ["invoice_id", "customer_id", "revenue_date", "unit_price", "ship_qty",
-                           "line_amount", "commission_pct", "commission_amount", "sales_rep"])
+                           "line_amount", "commission_pct", "commission_amount", "sales_rep", *more])
 
 
 TERNIO_POSITIONS = ["client", "date_txt", "ttype", "memo", "num_txt", "invoiced_txt", "paid_txt"]
@@ -301,7 +316,7 @@ def clean_ternio(files: DataFrame, cells: DataFrame, territories: DataFrame) ->
                              "invoiced", "comm_amount", "sales_rep"])
 
 
-def clean_summit_sheet(files: DataFrame, cells: DataFrame) -> DataFrame:
+def clean_summit_sheet(files: DataFrame, cells: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Summit pivot sheet: incomplete rows dropped; revenue month from the upload; no rep yet."""
     d = layout_body(files, cells, "summit_sheet", REQUIRED_COLUMNS["summit_sheet"])
     need = ["st", "zip_code", "invoice_no", "item", "commrate"]
@@ -316,9 +331,9 @@ def clean_summit_sheet(files: DataFrame, cells: DataFrame) -> DataFrame:
                  parse_money("sum_of_net_sales_amount").alias("net_sales"),
                  parse_money("sum_of_comm_usd").alias("comm_amount"),
                  first_day.alias("revenue_date"),
-                 F.lit(None).cast("string").alias("sales_rep"))
+                 F.lit(None).cast("string").alias("sales_rep"), *_trimmed(more))
     return _out(d, files, ["client_name", "state", "zip_code", "invoice", "comm_rate",
-                           "net_sales", "comm_amount", "revenue_date", "sales_rep"])
+                           "net_sales", "comm_amount", "revenue_date", "sales_rep", *more])
 
 
 SUMMIT_PAGE_POSITIONS = ["c0", "invoice", "item", "net_sales_txt", "rate_txt", "comm_txt"]
@@ -336,6 +351,8 @@ def clean_summit_pages(files: DataFrame, cells: DataFrame) -> DataFrame:
     month_start = F.try_to_date(F.format_string(
         "%s-%02d-01", F.regexp_extract(mdy, r"([0-9]{4})$", 1),
         F.regexp_extract(mdy, r"^([0-9]{1,2})", 1).cast("int")))
+    # The first row that is left holds the rep code and is not a line.
+    d = d.withColumn("_top", F.min("row_no").over(grid.Window.partitionBy("file_id"))).filter("row_no > _top")
     d = d.filter(F.greatest(*[F.col(c).isNull() for c in SUMMIT_PAGE_POSITIONS[1:]]) == F.lit(False))
     d = d.select("file_id", "row_no", F.col("c0").alias("client_name"), "invoice", "item",
                  parse_money("net_sales_txt").alias("net_sales"),
@@ -794,6 +811,7 @@ kept AS (
 ),
 m AS (
   SELECT kept.*, first_value(c0) OVER (PARTITION BY file_id ORDER BY row_no) AS rep_raw,
+         row_number() OVER (PARTITION BY file_id ORDER BY row_no) AS place,
          CASE WHEN invoice IS NOT NULL THEN lead(c0) OVER (PARTITION BY file_id ORDER BY row_no)
          END AS addr
   FROM kept
@@ -811,13 +829,28 @@ x AS (
                            '%Y-%m-%d') AS DATE) AS revenue_date,
          CAST(NULL AS VARCHAR) AS sales_rep
   FROM m LEFT JOIN docdate d ON d.file_id = m.file_id
-  WHERE invoice IS NOT NULL AND item IS NOT NULL AND net_sales_txt IS NOT NULL
+  WHERE place > 1 AND invoice IS NOT NULL AND item IS NOT NULL AND net_sales_txt IS NOT NULL
     AND rate_txt IS NOT NULL AND comm_txt IS NOT NULL
 )
 {_period_sql("x.file_id, x.row_no, client_name, invoice, item, net_sales, comm_rate, comm_amount, state, zip_code, rep_code, revenue_date, sales_rep")}
 """
 
 
+def with_hashed_cells_sql(layout: str) -> str:
+    """Cleaned lines of a layout beside the printed cells that its row hash needs."""
+    names = HASHED_CELLS.get(layout, [])
+    if not names:
+        return CLEAN_SQL[layout]
+    # Logiquip's blank cells are those of the line above.
+    cell = "last_value(r.{0} IGNORE NULLS) OVER w" if layout == "logiquip" else "r.{0}"
+    cells = ", ".join(f"{trim_sql(cell.format(_key(name)))} AS {_key(name)}" for name in names)
+    return f"""
+WITH {_body_sql(layout, names)}
+SELECT q.*, {cells} FROM ({CLEAN_SQL[layout].strip()}) q JOIN body r ON q.file_id = r.file_id AND q.row_no = r.row_no
+WINDOW w AS (PARTITION BY q.file_id ORDER BY q.row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
 # Output columns of each layout's cleaned lines, between the key and the period.
 CLEAN_COLUMNS = {
     "cygnus": ["invoice", "customer_name", "revenue_date", "invoice_total", "total_rep_due",
