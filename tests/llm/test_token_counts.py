@@ -42,4 +42,9 @@ def test_rows(spark, documents, tokenizer):
         assert (r.n_bytes, r.n_tokens) == (len(text.encode()), len(library.encode(text, add_special_tokens=False).ids))
         assert r.row.n_tokens == "x"
     assert token_counts.count_tokens(docs.limit(0), tokenizer).count() == 0
-    assert "word7" in token_counts.frequent_words(docs)
+
+
+def test_shared_table_holds_whole_words(tokenizer):
+    words = token_counts.frequent_words(tokenizer)
+    assert "the" in words and len(words) == len(set(words))
+    assert token_counts.TokenCounter(tokenizer).lengths([" the"]) == [1]

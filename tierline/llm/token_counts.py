@@ -2,16 +2,17 @@
 
 Texts are cut before every space that something visible follows.  A byte-level
 tokenizer always cuts there too, so a text has as many tokens as its words
-together.  A first pass finds the corpus's frequent words: each task reports only
-its own most frequent ones.  Their token counts go to all workers as one small
-table.  Other words are encoded once where they occur and remembered by the
-worker.
+together.  The first tier is a small table of frequent words with their token
+counts, which goes to all workers.  Its words are the tokenizer's own whole-word
+entries: its makers chose them by frequency, their number doesn't grow with the
+corpus, and no pass over the texts is needed to find them.  The second tier is each
+worker's memory: other words are encoded once where they occur.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,37 +25,16 @@ from tokenizers import Tokenizer
 from tierline.llm.byte_bpe import CUT
 from tierline.llm.text import blocks, pack, read_bytes, tokenizer_path
 
-# Words in the shared table, words each task reports for it, and words a worker remembers.
-SHARED_WORDS = 50_000
-WORDS_PER_TASK = 5_000
+# Words a worker remembers.
 REMEMBERED = 500_000
 TOKEN_LIMIT = 512
 
 
-def frequent_words(docs: DataFrame, text: str = "text", per_task: int = WORDS_PER_TASK,
-                   most: int = SHARED_WORDS) -> list[str]:
-    """The most frequent words that follow a space, at most ``most``.
-
-    Every text is read whole.  The list only speeds counting up; when a task's
-    different words outgrow its memory, those seen once are forgotten.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for value in batch.column(0):
-                seen.update(CUT.split(value.as_py())[1:])
-                if len(seen) > REMEMBERED:
-                    seen = Counter({word: n for word, n in seen.items() if n > 1})
-                    if len(seen) > REMEMBERED // 2:
-                        seen = Counter(dict(seen.most_common(REMEMBERED // 4)))
-        top = seen.most_common(per_task)
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.string()),
-                                          pa.array([n for _, n in top], pa.int64())], ["word", "n"])
-
-    found = (docs.select(F.col(f"`{text}`").alias("text")).where("text is not null")
-             .mapInArrow(run, "word string, n bigint"))
-    return [r.word for r in found.groupBy("word").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "word").limit(most).collect()]
+def frequent_words(tokenizer: bytes) -> list[str]:
+    """Words that follow a space and have an entry of their own in the vocabulary, in order."""
+    entries = json.loads(tokenizer)["model"]["vocab"]
+    # A space is written as U+0120 there, and plain letters and digits as themselves.
+    return sorted(e[1:] for e in entries if e[:1] == "\u0120" and e[1:].isascii() and e[1:].isalnum())
 
 
 class TokenCounter:
@@ -106,8 +86,7 @@ def count_tokens(docs: DataFrame, tokenizer: bytes, text: str = "text", keep: li
     tokens that stand in a text count as the library finds them.  A null text
     counts like an empty one, 0.
     """
-    words = frequent_words(docs, text)
-    words = tuple(w for w in words if len(w) < 1 << 13)
+    words = tuple(frequent_words(tokenizer))
     lengths = np.array(TokenCounter(tokenizer).lengths([" " + w for w in words]), "<u2").tobytes()
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, words, lengths))
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
