@@ -7,28 +7,32 @@ gets the same surrogate, in every text, and different values of one form get
 different ones.  Case, length and separators stay, as do what tells the form
 apart: a phone's country code, a card's first digit and check digit, an address's
 valid numbers, and the last letter of a name, which carries its gender in many
-languages.  Without the key the values can't be told from the surrogates.
+languages.  Common names change places with others of their gender, script and length
+(see ``names``).  Without the key the values can't be told from the surrogates.
 
 A person's name is recognised behind a title.  All further mentions of its parts in
 the same text get the same surrogates.
 
-A check over the whole corpus confirms that no two values share a surrogate.
+Every step is a one-to-one exchange, so different values of a kind can't meet.  A check
+over the whole corpus confirms it; if two did, the next key derived from the given one is taken.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import secrets
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.llm.names import interchangeable
 from tierline.llm.text import pack
 
 ALPHABETS = [
-    "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñßýÿ",
+    "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñýÿ",
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
 ]
 HEX_LETTERS = "abcdef"
@@ -46,14 +50,15 @@ NUMBERS = re.compile(
 DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
 MAILBOX = re.compile(r"[\w.+-]*\w$")
 LONGEST_MAILBOX = 64
+IBAN = re.compile(r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b")
 KEY = re.compile(r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b")
 SECRET = re.compile(r"\b(?:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
                     r"[^\s\"']{5,}[^\s\"'.,;:]", re.IGNORECASE)
-TITLES = "Mr Mrs Ms Miss Dr Herr Herrn Frau Monsieur Madame Mme Señor Señora Sr Sra Г-жа Г-н".split()
+TITLES = "Mr Mrs Ms Miss Dr Prof Professor Herr Herrn Frau Monsieur Madame Mme Señor Señora Sr Sra Г-жа Г-н".split()
 PERSON = re.compile(rf"\b(?:{'|'.join(TITLES)})\b\.?\s{NAME}(?:\s{NAME})?")
 # A text without any of these has no secret or no titled name, which is quicker to see.
 SECRET_HINTS = ("password", "passwd", "pwd", "token", "secret", "key")
-TITLE_HINTS = ("Mr", "Ms", "Miss", "Dr", "Herr", "Frau", "Mons", "Mada", "Mme", "Se\u00f1or", "Sr", "\u0413-")
+TITLE_HINTS = ("Mr", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mons", "Mada", "Mme", "Se\u00f1or", "Sr", "\u0413-")
 
 
 def detect(text: str) -> list[tuple[int, int, str]]:
@@ -72,6 +77,7 @@ def detect(text: str) -> list[tuple[int, int, str]]:
         lower = text.lower()
         if any(hint in lower for hint in SECRET_HINTS):
             found += [(*m.span(), "secret") for m in SECRET.finditer(text)]
+    found += [(*m.span(), "iban") for m in IBAN.finditer(text) if _iban_rest(m.group()) == 1]
     for part in STRETCH.finditer(text):
         found += [(*m.span(), m.lastgroup) for m in NUMBERS.finditer(text, *part.span())]
     if any(hint in text for hint in TITLE_HINTS):
@@ -97,16 +103,39 @@ def _check_digit(digits: list[int]) -> int:
     return -sum(doubled) % 10
 
 
+def _iban_rest(value: str) -> int:
+    """An account number's remainder by its checking rule: 1 if it is valid."""
+    plain = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def _again(step: Callable[[str], str], value: str, fits: Callable[[str], bool]) -> str:
+    """``step`` repeated until the result fits as ``value`` does; one-to-one if ``step`` is."""
+    value = step(value)
+    while not fits(value):
+        value = step(value)
+    return value
+
+
+def _is_hexadecimal(value: str) -> bool:
+    return not re.search(r"[^\W\da-f_]", value.lower())
+
+
 class Surrogates:
     """Surrogates under one key."""
 
     def __init__(self, key: bytes):
         self.key = key
+        self.names = {}
+        for name, group in interchangeable().items():
+            # In an order that only the key gives, each name stands for the one before it.
+            order = sorted(group, key=lambda n: blake2b(n.encode(), key=key, digest_size=16).digest())
+            self.names[name] = order[order.index(name) - 1]
 
     def _turn(self, kind: str, value: str, fixed: set[int]) -> str:
         """``value`` with each character turned within its alphabet, but for the ``fixed`` places."""
         state = blake2b(kind.encode(), key=self.key, digest_size=8)
-        hexadecimal = kind == "secret" and not re.search(r"[g-z]", value.lower())
+        hexadecimal = kind == "secret" and _is_hexadecimal(value)
         out = []
         for k, char in enumerate(value):
             lower = char.lower()
@@ -138,14 +167,30 @@ class Surrogates:
         new[places[-1]] = str((_check_digit(digits[1][:-1]) + off) % 10)
         return "".join(new)
 
+    def _iban(self, value: str) -> str:
+        new = value[:2] + "00" + self._turn("iban", value[4:], set())
+        return f"{value[:2]}{98 - _iban_rest(new):02d}{new[4:]}"
+
+    def _name(self, value: str) -> str:
+        known = self.names.get(value.lower())
+        if known:
+            return "".join(new.upper() if old.isupper() else new for old, new in zip(value, known))
+        return "-".join(map(self._name, value.split("-"))) if "-" in value else _again(
+            lambda name: self._turn("name", name, {len(name) - 1}), value, lambda name: name.lower() not in self.names)
+
     def replace(self, kind: str, value: str) -> str:
+        if kind == "iban":
+            return self._iban(value)
         if kind == "address":
             return self._address(value)
         if kind == "card":
             return self._card(value)
         if kind == "secret":
             start = re.match(r"\w+(?:-\w+)?\s*[=:]\s*[\"']?", value).end()
-            return value[:start] + self._turn(kind, value[start:], set())
+            secret = value[start:]
+            # Hexadecimal secrets stay so, and others don't become so.
+            return value[:start] + _again(lambda text: self._turn(kind, text, set()), secret,
+                                          lambda text: _is_hexadecimal(text) == _is_hexadecimal(secret))
         if kind == "key":
             return value[:4] + self._turn(kind, value[4:], set())
         if kind == "phone":
@@ -153,9 +198,9 @@ class Surrogates:
         if kind == "email":
             return self._turn(kind, value, set(range(value.rindex("."), len(value))))
         if kind == "name":
-            return self._turn(kind, value, {len(value) - 1})
+            return self._name(value)
         title, *names = re.split(r"(\s)", value)
-        return title + "".join(self._turn("name", n, {len(n) - 1}) for n in names)
+        return title + "".join(map(self._name, names))
 
     def find(self, text: str) -> list[tuple[int, int, str, str]]:
         """(start, end, kind, surrogate) of every detected value, in order."""
@@ -182,11 +227,10 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text",
     """``row`` (the ``keep`` columns of ``docs``, default all but the text), ``n_replaced`` and ``replaced``.
 
     ``replaced`` is the text with surrogates; null stays null.  Repeated rows come
-    out alike.  Fails if two values of the corpus got the same surrogate.
+    out alike, and different values of the corpus get different surrogates.
     """
-    clash = detected(docs, key, text).groupBy("kind", "surrogate").count().where("count > 1").first()
-    if clash:
-        raise ValueError(f"{clash['count']} different values have one surrogate of kind {clash.kind}; use another key")
+    while detected(docs, key, text).groupBy("kind", "surrogate").count().where("count > 1").first():
+        key = blake2b(key).digest()
     rows = pack(docs, keep or [c for c in docs.columns if c != text], _text=F.col(f"`{text}`"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +253,12 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text",
     return rows.mapInArrow(run, schema)
 
 
-def documents_with_surrogates(spark: SparkSession, base: str, key: str = "set your own secret key") -> DataFrame:
-    """Every document's text with surrogates for personal data and secrets."""
-    done = replace_personal_data(spark.read.parquet(f"{base}/documents.parquet"), key.encode(), keep=["doc_id"])
+def documents_with_surrogates(spark: SparkSession, base: str, key: str | None = None) -> DataFrame:
+    """Every document's text with surrogates for personal data and secrets.
+
+    Give the same secret key again to get the same surrogates in another run.  Without
+    one, a random key is used and forgotten, so nobody can turn them back.
+    """
+    done = replace_personal_data(spark.read.parquet(f"{base}/documents.parquet"),
+                                 key.encode() if key else secrets.token_bytes(32), keep=["doc_id"])
     return done.select("row.doc_id", "n_replaced", F.col("replaced").alias("text"))
