@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.names import interchangeable
-from tierline.llm.text import pack
+from tierline.llm.text import pack, slices
 
 ALPHABETS = [
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñýÿ",
@@ -51,6 +51,7 @@ DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
 MAILBOX = re.compile(r"[\w.+-]*\w$")
 LONGEST_MAILBOX = 64
 IBAN = re.compile(r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b")
+SHORTEST_IBAN = 15
 KEY = re.compile(r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b")
 SECRET = re.compile(r"\b(?:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
                     r"[^\s\"']{5,}[^\s\"'.,;:]", re.IGNORECASE)
@@ -77,7 +78,12 @@ def detect(text: str) -> list[tuple[int, int, str]]:
         lower = text.lower()
         if any(hint in lower for hint in SECRET_HINTS):
             found += [(*m.span(), "secret") for m in SECRET.finditer(text)]
-    found += [(*m.span(), "iban") for m in IBAN.finditer(text) if _iban_rest(m.group()) == 1]
+    for m in IBAN.finditer(text):
+        # A word or number behind it may look like one more group of it.
+        ends = [m.end(), *(k for k in range(m.end() - 1, m.start() + SHORTEST_IBAN - 1, -1) if text[k] == " ")]
+        end = next((end for end in ends if _iban_rest(text[m.start():end]) == 1), None)
+        if end:
+            found.append((m.start(), end, "iban"))
     for part in STRETCH.finditer(text):
         found += [(*m.span(), m.lastgroup) for m in NUMBERS.finditer(text, *part.span())]
     if any(hint in text for hint in TITLE_HINTS):
@@ -121,6 +127,11 @@ def _is_hexadecimal(value: str) -> bool:
     return not re.search(r"[^\W\da-f_]", value.lower())
 
 
+def _keeps_case(text: str) -> bool:
+    """False for signs that share a small letter with another one, like that of the unit kelvin."""
+    return all(c in (c.lower(), c.lower().upper()) for c in text)
+
+
 class Surrogates:
     """Surrogates under one key."""
 
@@ -132,14 +143,14 @@ class Surrogates:
             order = sorted(group, key=lambda n: blake2b(n.encode(), key=key, digest_size=16).digest())
             self.names[name] = order[order.index(name) - 1]
 
-    def _turn(self, kind: str, value: str, fixed: set[int]) -> str:
+    def _turn(self, kind: str, value: str, fixed: set[int], hexadecimal: bool = False) -> str:
         """``value`` with each character turned within its alphabet, but for the ``fixed`` places."""
         state = blake2b(kind.encode(), key=self.key, digest_size=8)
-        hexadecimal = kind == "secret" and _is_hexadecimal(value)
         out = []
         for k, char in enumerate(value):
             lower = char.lower()
-            alphabet = next((a for a in ([HEX_LETTERS] if hexadecimal else []) + ALPHABETS if lower in a), None)
+            alphabet = next((a for a in ([HEX_LETTERS] if hexadecimal else []) + ALPHABETS
+                             if lower in a and _keeps_case(char)), None)
             if alphabet and k not in fixed:
                 step = 1 + int.from_bytes(state.digest()) % (len(alphabet) - 1)
                 new = alphabet[(alphabet.index(lower) + step) % len(alphabet)]
@@ -171,12 +182,16 @@ class Surrogates:
         new = value[:2] + "00" + self._turn("iban", value[4:], set())
         return f"{value[:2]}{98 - _iban_rest(new):02d}{new[4:]}"
 
+    def _common(self, name: str) -> str | None:
+        """The common name that takes the place of ``name``, if that is one too."""
+        return self.names.get(name.lower()) if _keeps_case(name) else None
+
     def _name(self, value: str) -> str:
-        known = self.names.get(value.lower())
+        known = self._common(value)
         if known:
             return "".join(new.upper() if old.isupper() else new for old, new in zip(value, known))
         return "-".join(map(self._name, value.split("-"))) if "-" in value else _again(
-            lambda name: self._turn("name", name, {len(name) - 1}), value, lambda name: name.lower() not in self.names)
+            lambda name: self._turn("name", name, {len(name) - 1}), value, lambda name: not self._common(name))
 
     def replace(self, kind: str, value: str) -> str:
         if kind == "iban":
@@ -188,9 +203,11 @@ class Surrogates:
         if kind == "secret":
             start = re.match(r"\w+(?:-\w+)?\s*[=:]\s*[\"']?", value).end()
             secret = value[start:]
-            # Hexadecimal secrets stay so, and others don't become so.
+            if _is_hexadecimal(secret):
+                return value[:start] + self._turn(kind, secret, set(), hexadecimal=True)
+            # Other secrets don't become hexadecimal, where they could meet those.
             return value[:start] + _again(lambda text: self._turn(kind, text, set()), secret,
-                                          lambda text: _is_hexadecimal(text) == _is_hexadecimal(secret))
+                                          lambda text: not _is_hexadecimal(text))
         if kind == "key":
             return value[:4] + self._turn(kind, value[4:], set())
         if kind == "phone":
@@ -211,7 +228,7 @@ def detected(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """(kind, value, surrogate) of each different value in the corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = Surrogates(key)
-        for batch in batches:
+        for batch in slices(batches, "text"):
             found = {(kind, value[a:b], new) for value in batch.column(0).to_pylist()
                      for a, b, kind, new in made.find(value)}
             kinds, values, new = zip(*found) if found else [()] * 3
@@ -235,7 +252,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = Surrogates(key)
-        for batch in batches:
+        for batch in slices(batches, "_text"):
             counts, texts = [], []
             for value in batch.column(1):
                 value = value.as_py()
