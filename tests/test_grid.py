@@ -159,3 +159,19 @@ def test_missing_required_column_blocks_the_file(spark):
     missing = vendors.validate_columns(f, c).collect()
     assert [(m.file_id, m.missing_column) for m in missing] == [("f1", "Invoice")]
     assert vendors.clean_cygnus(f, c, no_rules(spark)).count() == 0
+
+
+def test_one_plan_lays_out_files_of_every_layout(spark):
+    # Made-up grids: each layout names its own cells, wherever a file has them.
+    rows = [("a", 1, ["Qty", " Name "]), ("a", 2, ["nan", "x"]), ("a", 3, []), ("b", 1, ["Name", "Qty", "Zip"]), ("b", 2, ["y", " ", "9"]),
+            ("lacks", 1, ["Name"]), ("lacks", 2, ["z"]), ("p", 1, ["nan", "", None]), ("no_header", 2, ["z"])]
+    grids = spark.createDataFrame(rows, "file_id string, row_no int, cells array<string>")
+    uploads = spark.createDataFrame([("a", "v"), ("b", "v"), ("lacks", "v"), ("no_header", "v"), ("p", "pages"), ("gone", "v")],
+                                    "file_id string, layout string")
+    headers = grid.valid_headers(grid.file_headers(grids, uploads, {"v": 1, "pages": 0}, {"v": ["Name", "Qty"]}))
+    laid = grid.laid_out_rows(grids, headers, {"v": ["Name", "Qty", "Zip"]}, nan_is_text=["pages"])
+    assert {(r.file_id, r.row_no): r.cells for r in laid.collect()} == {
+        ("a", 2): [None, "x"], ("a", 3): [], ("b", 2): ["y", None, "9"], ("p", 1): ["nan", None, None]}
+    named = grid.named_cells(grid.of_layout(laid, "v"), ["name", "qty", "zip"])
+    assert {(r.file_id, r.row_no, r.name, r.qty, r.zip) for r in named.collect()} == {
+        ("a", 2, "x", None, None), ("a", 3, None, None, None), ("b", 2, "y", None, "9")}

@@ -9,11 +9,12 @@ task never holds more than one sheet (at most about a million rows).
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.text import blank_to_null, is_blank, trim_ws
-from tierline.session import Scratch
 
 
 def file_order():
@@ -35,18 +36,8 @@ def files_of(files: DataFrame, layouts: list[str]) -> DataFrame:
     return files.filter(F.col("layout").isin(layouts))
 
 
-def cells_by_layout(cells: DataFrame, files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """Cell rows tagged with their file's layout, stored apart by layout.
-
-    Cleaning all layouts from this copy reads the whole cells once; each layout
-    then reads only its own part.
-    """
-    tagged = cells.join(files.select("file_id", "layout"), "file_id")
-    return (scratch or Scratch(cells.sparkSession, "cells")).keep(tagged, "cells", partition_by=("layout",))
-
-
 def of_layout(cells: DataFrame, layout: str) -> DataFrame:
-    """The cells of one layout when they carry it (see ``cells_by_layout``), else all cells."""
+    """The cells of one layout when they carry it (see ``laid_out_rows``), else all cells."""
     return cells.filter(F.col("layout") == layout) if "layout" in cells.columns else cells
 
 
@@ -88,20 +79,30 @@ def valid_headers(headers: DataFrame) -> DataFrame:
     return headers.filter(F.size("missing") == 0)
 
 
-def body_rows(cells: DataFrame, headers: DataFrame, names: dict[str, str]) -> DataFrame:
-    """Rows below each file's header with named cells.
+def laid_out_rows(cells: DataFrame, headers: DataFrame, names: dict[str, list[str]],
+                  nan_is_text: Collection[str] = ()) -> DataFrame:
+    """Rows below each file's header, with the places of the cells that the file's layout names.
 
-    ``names`` maps an output column to a header text; a cell that is null,
-    white space or 'nan' becomes null.  A header text the file lacks gives a
-    null column.
+    Columns ``file_id, row_no, layout, cells, places``.  Cells that are null, white space or
+    'nan' become null; layouts in ``nan_is_text`` keep 'nan'.  ``places`` has an entry for each
+    of the layout's ``names``: where the file's header has this text, or null.  One plan so
+    serves files of all layouts.
     """
-    pos = {alias: F.array_position("header", text).cast("int") for alias, text in names.items()}
-    h = headers.select("file_id", "header_row", *[p.alias(f"_p_{a}") for a, p in pos.items()])
-    j = cells.join(h, "file_id").filter(F.col("row_no") > F.col("header_row"))
-    named = {a: blank_to_null(F.when(F.col(f"_p_{a}") > 0,
-                                     F.try_element_at("cells", F.col(f"_p_{a}"))))
-             for a in names}
-    return j.select("file_id", "row_no", "cells", *[c.alias(a) for a, c in named.items()])
+    spec = cells.sparkSession.createDataFrame(list(names.items()), "layout string, names array<string>")
+    place = F.transform("names", lambda name: F.nullif(F.array_position("header", name).cast("int"), F.lit(0)))
+    # The spec has one row per layout, so broadcasting it is always safe.
+    h = headers.join(F.broadcast(spec), "layout", "left").select("file_id", "layout", "header_row", place.alias("places"))
+    filled = F.transform("cells", lambda cell: blank_to_null(cell))
+    filled_or_nan = F.transform("cells", lambda cell: blank_to_null(cell, nan_is_blank=False))
+    return cells.join(h, "file_id").filter(F.col("row_no") > F.col("header_row")).select(
+        "file_id", "row_no", "layout",
+        F.when(F.col("layout").isin(*nan_is_text), filled_or_nan).otherwise(filled).alias("cells"), "places")
+
+
+def named_cells(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Rows of one layout (see ``laid_out_rows``) with its named cells as columns, in the order of its places."""
+    return rows.selectExpr("file_id", "row_no", "cells",
+                           *[f"try_element_at(cells, places[{k}]) AS `{name}`" for k, name in enumerate(names)])
 
 
 def positional_rows(cells: DataFrame, files: DataFrame, first_row: int,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.text import is_blank, trim_ws
-from tierline.operators import grid, replay
+from tierline.operators import replay
 from tierline.operators.joins import sized_broadcast
 from tierline.operators.ordering import ordered_positions
 from tierline.operators.pricing import price_lines
@@ -76,7 +76,7 @@ def history_by_state_and_contract(spark: SparkSession, base: str, reps: Sequence
     Cygnus lines, contracts only Logiquip lines; an empty list filters nothing.
     """
     t, scratch = Tables(spark, base), Scratch(spark, "history")
-    cells = grid.cells_by_layout(t.statement_cells, t.statement_files, scratch)
+    cells = vendors.rows_by_layout(t.statement_files, t.statement_cells, scratch, ["cygnus", "logiquip"])
     none = F.lit(None).cast("string")
     cygnus = vendors.clean_cygnus(t.statement_files, cells, t.territories, more=(*vendors.hashed_cells("cygnus"), "state")).withColumn("contract", none)
     logiquip = vendors.clean_logiquip(t.statement_files, cells, t.territories, more=(*vendors.hashed_cells("logiquip"), "contract")).withColumn("state", none)

@@ -13,6 +13,8 @@ upload.  Files whose header lacks a required name give no rows.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ from tierline.plans.sqltext import (
     sql_str,
     trim_sql,
 )
+from tierline.session import Scratch
 from tierline.sources.tables import Tables
 
 # Header row (1-based sheet row) of each layout; summit_pages has none.
@@ -72,6 +75,10 @@ REQUIRED_COLUMNS = {
                      "Sum of Net Sales Amount", "Sum of Comm $"],
 }
 
+LAYOUTS = (*HEADER_ROWS, "summit_pages")
+# Cells read by header name; the other layouts' cells are read by position.
+NAMED_CELLS = REQUIRED_COLUMNS | {"quickbooks": [*REQUIRED_COLUMNS["quickbooks"], "Company name"]}
+
 # Printed cells that a line's row hash needs beside the cleaned columns.
 HASHED_CELLS = {
     "cygnus": ["SKU", "Inv Date", "Due Date"], "logiquip": ["PO Number"], "chemence": ["Part #"],
@@ -110,14 +117,29 @@ def validate_columns(files: DataFrame, cells: DataFrame) -> DataFrame:
     return grid.missing_columns(headers)
 
 
-def layout_body(files: DataFrame, cells: DataFrame, layout: str,
-                names: list[str]) -> DataFrame:
-    """Rows below the header of valid files of one layout, with the named cells as columns."""
-    f = grid.files_of(files, [layout])
-    cells = grid.of_layout(cells, layout)
-    headers = grid.file_headers(cells, f, {layout: HEADER_ROWS[layout]},
-                                {layout: REQUIRED_COLUMNS.get(layout, [])})
-    return grid.body_rows(cells, grid.valid_headers(headers), {_key(n): n for n in names})
+def laid_out_rows(files: DataFrame, cells: DataFrame, layouts: Collection[str] = LAYOUTS) -> DataFrame:
+    """Rows below the header of valid files of the layouts, which all cleaning starts from."""
+    headers = grid.file_headers(cells, grid.files_of(files, list(layouts)),
+                                {layout: HEADER_ROWS.get(layout, 0) for layout in layouts}, REQUIRED_COLUMNS)
+    return grid.laid_out_rows(cells, grid.valid_headers(headers), NAMED_CELLS, nan_is_text=["summit_pages"])
+
+
+def rows_by_layout(files: DataFrame, cells: DataFrame, scratch: Scratch, layouts: Collection[str] = LAYOUTS) -> DataFrame:
+    """The same rows stored apart by layout.
+
+    The cells are then read and matched with their headers once for all layouts, and
+    each layout's cleaning reads only its own part.
+    """
+    return scratch.keep(laid_out_rows(files, cells, layouts), "cells", partition_by=("layout",))
+
+
+def layout_body(files: DataFrame, cells: DataFrame, layout: str) -> DataFrame:
+    """Rows below the header of valid files of one layout, with the named cells as columns.
+
+    ``cells`` are statement cells as uploaded, or rows from ``rows_by_layout``.
+    """
+    rows = grid.of_layout(cells, layout) if "places" in cells.columns else laid_out_rows(files, cells, [layout])
+    return grid.named_cells(rows, [_key(name) for name in NAMED_CELLS[layout]])
 
 
 def _out(df: DataFrame, files: DataFrame, cols: list) -> DataFrame:
@@ -133,7 +155,7 @@ def clean_cygnus(files: DataFrame, cells: DataFrame, territories: DataFrame, mor
     ``more`` names further cells to carry along as trimmed text.
     """
     fill = ["Invoice", "Sales Rep", "Cust. ID", "Cust- Name", "Name", "Address", "City", "State"]
-    d = layout_body(files, cells, "cygnus", REQUIRED_COLUMNS["cygnus"])
+    d = layout_body(files, cells, "cygnus")
     first = F.try_element_at("cells", F.lit(1))
     d = d.filter(~grid.all_blank()).filter(
         ~(F.coalesce(F.lower(first).contains("total"), F.lit(False)) | grid.contains_ci("cust_id", "total")))
@@ -156,7 +178,7 @@ def clean_logiquip(files: DataFrame, cells: DataFrame, territories: DataFrame, m
 
     ``more`` names further cells to carry along, filled down among the rows that are left and trimmed.
     """
-    d = layout_body(files, cells, "logiquip", REQUIRED_COLUMNS["logiquip"])
+    d = layout_body(files, cells, "logiquip")
     d = d.filter(~grid.all_blank()).filter(~grid.contains_ci("doc_num", "total"))
     d = grid.forward_fill(d, ["customer", "ship_to_zip"])
     d = d.withColumn("revenue_date", parse_date("date_paid", ("mdy_dash", "iso")))
@@ -178,7 +200,7 @@ def clean_logiquip(files: DataFrame, cells: DataFrame, territories: DataFrame, m
 
 def clean_chemence(files: DataFrame, cells: DataFrame, territories: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Chemence: numbers default to 0, derived commission percent, rep by Source ID."""
-    d = layout_body(files, cells, "chemence", REQUIRED_COLUMNS["chemence"])
+    d = layout_body(files, cells, "chemence")
     d = d.filter(~grid.all_blank())
     sales = parse_money("sales_total", default=0)
     comm = parse_money("commission", default=0)
@@ -200,7 +222,7 @@ def clean_chemence(files: DataFrame, cells: DataFrame, territories: DataFrame, m
 
 def clean_inspektor(files: DataFrame, cells: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """InspeKtor: the Name column is the rep; one unparsable date fails the whole file."""
-    d = layout_body(files, cells, "inspektor", REQUIRED_COLUMNS["inspektor"])
+    d = layout_body(files, cells, "inspektor")
     d = d.withColumn("sales_rep", collapse_ws("name")).filter(~is_blank("sales_rep"))
     d = d.withColumn("revenue_date", parse_date("date", ("mdy_slash", "iso")))
     bad = F.col("date").isNotNull() & F.col("revenue_date").isNull()
@@ -218,7 +240,7 @@ def clean_inspektor(files: DataFrame, cells: DataFrame, more: tuple[str, ...] =
 
 def inspektor_bad_dates(files: DataFrame, cells: DataFrame) -> DataFrame:
     """(file_id, lines): InspeKtor files rejected because kept rows' dates don't parse."""
-    d = layout_body(files, cells, "inspektor", REQUIRED_COLUMNS["inspektor"])
+    d = layout_body(files, cells, "inspektor")
     d = d.filter(~is_blank(collapse_ws("name")))
     bad = F.col("date").isNotNull() & parse_date("date", ("mdy_slash", "iso")).isNull()
     return d.filter(bad).groupBy("file_id").agg(F.count("*").alias("lines"))
@@ -226,7 +248,7 @@ def inspektor_bad_dates(files: DataFrame, cells: DataFrame) -> DataFrame:
 
 def clean_novo(files: DataFrame, cells: DataFrame, territories: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Novo: every row kept, ids as text, mixed percent forms, rep by customer number."""
-    d = layout_body(files, cells, "novo", REQUIRED_COLUMNS["novo"])
+    d = layout_body(files, cells, "novo")
     d = d.select("file_id", "row_no",
                  normalize_id("customer_number").alias("customer_number"),
                  normalize_id("invoice_number").alias("invoice_number"),
@@ -243,8 +265,7 @@ def clean_novo(files: DataFrame, cells: DataFrame, territories: DataFrame, more:
 def clean_quickbooks(files: DataFrame, cells: DataFrame, service_map: DataFrame,
                      transfer_customer: str = INTERNAL_TRANSFER_CUSTOMER) -> DataFrame:
     """QuickBooks: drop non-sales lines, map service lines to product lines, compute margin."""
-    names = REQUIRED_COLUMNS["quickbooks"] + ["Company name"]
-    d = layout_body(files, cells, "quickbooks", names)
+    d = layout_body(files, cells, "quickbooks")
     order0 = parse_number("line_order", scale=2) == 0
     transfer = trim_ws("company_name") == F.lit(transfer_customer)
     shipping = grid.contains_ci("purchase_description", "shipping")
@@ -274,7 +295,7 @@ SUNOPTIC_KEY_SPAN = REQUIRED_COLUMNS["sunoptic"][:15]
 
 def clean_sunoptic(files: DataFrame, cells: DataFrame, territories: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Sunoptic: the territory lookup by customer id replaces the rep printed in the file."""
-    d = layout_body(files, cells, "sunoptic", REQUIRED_COLUMNS["sunoptic"])
+    d = layout_body(files, cells, "sunoptic")
     span_blank = F.coalesce(*[F.col(_key(c)) for c in SUNOPTIC_KEY_SPAN]).isNull()
     d = d.filter(~span_blank)
     d = d.select("file_id", "row_no",
@@ -318,7 +339,7 @@ def clean_ternio(files: DataFrame, cells: DataFrame, territories: DataFrame) ->
 
 def clean_summit_sheet(files: DataFrame, cells: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Summit pivot sheet: incomplete rows dropped; revenue month from the upload; no rep yet."""
-    d = layout_body(files, cells, "summit_sheet", REQUIRED_COLUMNS["summit_sheet"])
+    d = layout_body(files, cells, "summit_sheet")
     need = ["st", "zip_code", "invoice_no", "item", "commrate"]
     d = d.filter(F.greatest(*[F.col(c).isNull() for c in need]) == F.lit(False))
     d = d.join(files.select("file_id", "revenue_year", "revenue_month"), "file_id")
