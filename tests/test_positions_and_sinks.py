@@ -116,3 +116,21 @@ def test_a_partition_can_become_empty(spark):
     moved = spark.createDataFrame([_line("cygnus", 1, "b1", 1, 1)], INCOMING).withColumn("commission_year", F.lit(2026))
     sb.apply_batches(moved, table)
     assert [r.row_hash for r in sb.read_facts(spark, table).collect()] == ["b1"]
+
+
+def test_a_batch_rewrites_only_the_months_it_replaces(spark):
+    table = tempfile.mkdtemp(prefix="table-") + "/t"
+    sb.start_table(spark.createDataFrame([_line("cygnus", m, f"s{m}") for m in (1, 2)], FACT), table)
+    (other,) = sb.read_facts(spark, table).where("month(revenue_date) = 2").select("_metadata.file_path").collect()
+    sb.apply_batches(spark.createDataFrame([_line("cygnus", 1, "b1", 1, 1)], INCOMING), table)
+    lines = {r.row_hash: r.file_path for r in sb.read_facts(spark, table).select("row_hash", "_metadata.file_path").collect()}
+    assert lines.keys() == {"b1", "s2"} and lines["s2"] == other.file_path
+
+
+def test_a_corrected_batch_takes_its_own_lines_out(spark):
+    table = tempfile.mkdtemp(prefix="table-") + "/t"
+    sb.start_table(spark.createDataFrame([_line("cygnus", 1, "s1"), _line("cygnus", None, "s2")], FACT), table)
+    first = [_line("cygnus", 1, "b1", 1, 1), _line("cygnus", 3, "b2", 1, 1), _line("cygnus", None, "b3", 1, 1)]
+    sb.apply_batches(spark.createDataFrame(first, INCOMING), table)
+    sb.apply_batches(spark.createDataFrame([_line("cygnus", 1, "c1", 1, 1)], INCOMING), table)
+    assert sorted(r.row_hash for r in sb.read_facts(spark, table).collect()) == ["c1", "s2"]
