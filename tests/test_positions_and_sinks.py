@@ -134,3 +134,31 @@ def test_a_corrected_batch_takes_its_own_lines_out(spark):
     sb.apply_batches(spark.createDataFrame(first, INCOMING), table)
     sb.apply_batches(spark.createDataFrame([_line("cygnus", 1, "c1", 1, 1)], INCOMING), table)
     assert sorted(r.row_hash for r in sb.read_facts(spark, table).collect()) == ["c1", "s2"]
+
+
+def test_monthly_sums_change_only_where_a_batch_does(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(f"{root}/landing")
+
+    def product(line, tag, batch=None):
+        row = list(_line("quickbooks", 1, tag, batch, batch))
+        row[-4] = line
+        return tuple(row)
+    stored = spark.createDataFrame([_line("cygnus", 1, "s1"), _line("cygnus", 2, "s2"), _line("cygnus", None, "s3"),
+                                    product("Pumps", "s4"), product("Tubes", "s5")], FACT)
+    landed = [[_line("cygnus", 1, "b1", 1, 1), _line("cygnus", 1, "b1b", 1, 1), _line("cygnus", None, "b1c", 1, 1)],
+              [product("Tubes", "b2", 2), product("Tubes", "b2b", 2)]]
+    schema = spark.createDataFrame([], INCOMING).schema
+
+    def files():
+        return set(spark.read.parquet(f"{root}/state/totals").where("revenue_month = 2").inputFiles())
+    seen = []
+    for i in range(3):
+        if i:
+            _land(spark, landed[i - 1], f"{root}/landing", i)
+        got = sb.stream_monthly_sales(spark, stored, f"{root}/landing", f"{root}/state", f"{root}/ckpt", schema)
+        applied = [r for b in landed[:i] for r in b]
+        want = sb.monthly_totals(replay.merge_batches(stored, spark.createDataFrame(applied, INCOMING)))
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+        seen.append({f for f in files() if "period=2025_2/" in f})
+    assert seen[0] and seen[0] == seen[1] == seen[2]
