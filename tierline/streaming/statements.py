@@ -1,7 +1,7 @@
 """Statement files cleaned as they land.
 
 Each landed Parquet file holds the cells of whole statement files.  Per
-micro-batch the cells are cleaned with every layout's rules, checked for
+micro-batch the cells are cleaned with the rules of the layouts that it holds, checked for
 blank fields and harmonised to fact-line columns; the result of epoch N is
 written to ``out/epoch=N`` with overwrite, so replaying an epoch after a
 restart rewrites the same rows instead of adding them twice.
@@ -23,7 +23,10 @@ def clean_micro_batch(spark: SparkSession, base: str, cells: DataFrame, out: str
     """Clean, check and harmonise the files of one micro-batch into ``out/epoch=<epoch>``."""
     t = Tables(spark, base, statement_cells=cells)
     scratch = Scratch(spark, "statements")
-    lines = statements.checked_lines(t, scratch, apply_review_edits=False)
+    landed = t.statement_files.join(cells.select("file_id").distinct(), "file_id", "left_semi")
+    found = {row.layout for row in landed.select("layout").distinct().collect()}
+    only = [layout for layout in statements.HARMONISE if layout in found] or list(statements.HARMONISE)
+    lines = statements.checked_lines(t, scratch, apply_review_edits=False, only=only)
     lines.write.mode("overwrite").parquet(f"{out.rstrip('/')}/epoch={epoch}")
     scratch.close()
 
